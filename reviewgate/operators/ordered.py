@@ -28,13 +28,15 @@ def _maybe_broadcast(df: DataFrame, rows_bound: int, limit: int) -> DataFrame:
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
-                   carry: Sequence[str] = (), ranges: int = 64, key_count: int | None = None) -> DataFrame:
+                   carry: Sequence[str] = (), ranges: int = 64, key_count: int | None = None,
+                   tiebreak: Sequence[str] = ()) -> DataFrame:
     """Adds ``cum_<c>`` (inclusive running sum in ascending ``order`` within
     ``keys``) for each column of ``sums``, and ``next_<c>`` (the value of the
     following row, null on the last) for each column of ``sums`` and ``carry``.
 
     ``key_count`` bounds the number of distinct key combinations; when it is
-    small the cut points and range offsets are broadcast.
+    small the cut points and range offsets are broadcast. ``tiebreak``
+    columns order rows that share an ``order`` value.
     """
     keys = list(keys)
     columns = list(df.columns)
@@ -50,7 +52,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     ranged = ranged.withColumn(
         "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))).drop("_cuts")
 
-    in_range = Window.partitionBy(*keys, "_range").orderBy(order)
+    in_range = Window.partitionBy(*keys, "_range").orderBy(order, *tiebreak)
     running = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     carried = list(sums) + [c for c in carry if c not in sums]
     local = ranged.select(
@@ -62,7 +64,8 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     # One row per (group, range): its totals and its first row's values.
     per_range = ranged.groupBy(*keys, "_range").agg(
         *[F.sum(c).alias(f"_tot_{c}") for c in sums],
-        F.min_by(F.struct(*[F.col(c).alias(c) for c in carried]), F.col(order)).alias("_first"),
+        F.min_by(F.struct(*[F.col(c).alias(c) for c in carried]),
+                 F.struct(order, *tiebreak)).alias("_first"),
     )
     across = Window.partitionBy(*keys).orderBy("_range")
     before = across.rowsBetween(Window.unboundedPreceding, -1)
