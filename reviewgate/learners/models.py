@@ -40,15 +40,19 @@ SCALED = frozenset({"logistic", "svm", "knn", "mlp"})
 
 @dataclass
 class BoostingSettings:
+    """Boosting settings. Trees grow depth-wise; depth 2 keeps each tree from
+    fitting the many uninformative features that deeper trees pick up on a
+    few thousand rows (see the package notes)."""
     learning_rate: float = 0.05
-    max_depth: int = 5
+    max_depth: int = 2
     row_fraction: float = 0.8
     feature_fraction: float = 0.9
     min_rows_per_leaf: int = 10
+    max_bins: int = 32
     max_rounds: int = 1000
     first_budget: int = 200
     patience: int = 50
-    validation_fraction: float = 0.1
+    validation_fraction: float = 0.2
 
 
 @dataclass
@@ -73,6 +77,10 @@ class FittedModel:
                     .select(F.col("query_row_id").alias("row_id"), "probability"))
         if self.name == "svm":
             return _svm_score(self, x)
+        if self.name == "gbdt":
+            best = self.extra["best_round"]
+            return round_margins(self.pipeline, x, best).select(
+                "row_id", margin_probability(F.element_at("margins", best)).alias("probability"))
         out = self.pipeline.transform(x)
         return out.select("row_id", vector_to_array("probability")[1].alias("probability"))
 
@@ -95,49 +103,86 @@ def _gbt(settings: BoostingSettings, rounds: int) -> GBTClassifier:
                          stepSize=settings.learning_rate, maxDepth=settings.max_depth,
                          subsamplingRate=settings.row_fraction,
                          featureSubsetStrategy=str(settings.feature_fraction),
-                         minInstancesPerNode=settings.min_rows_per_leaf, maxBins=255, seed=SEED)
-
-
-def best_round(losses: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """(best round, stop round or None) for a loss curve, rounds 1-based: the
-    best is the first round reaching the lowest loss so far (strict gains);
-    the stop is the first round ``patience`` rounds after it without a gain."""
-    best, best_loss = 1, math.inf
-    for i, loss in enumerate(losses, start=1):
-        if loss < best_loss:
-            best, best_loss = i, loss
+                         minInstancesPerNode=settings.min_rows_per_leaf, maxBins=settings.max_bins,
+                         seed=SEED)
+
+
+def best_round(scores: Sequence[float], patience: int) -> tuple[int, int | None]:
+    """(best round, stop round or None) for a validation AUC curve, rounds
+    1-based: the best is the first round reaching the highest AUC so far
+    (strict gains); the stop is the first round ``patience`` rounds after it
+    without a gain."""
+    best, best_score = 1, -math.inf
+    for i, score in enumerate(scores, start=1):
+        if score > best_score:
+            best, best_score = i, score
         elif i - best >= patience:
             return best, i
     return best, None
 
 
+def round_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> DataFrame:
+    """row_id, label (when present) and ``margins``: the boosted margin after
+    each of the first ``rounds`` trees, in one narrow pass over ``df``."""
+    gbt = model.stages[-1]
+    trees, weights = gbt.trees, gbt.treeWeights
+    rounds = len(trees) if rounds is None else min(rounds, len(trees))
+    keep = [c for c in ("row_id", "label") if c in df.columns]
+    out = model.stages[0].transform(df).select(*keep, "features")
+    for j in range(rounds):
+        out = trees[j].setPredictionCol(f"_t{j}").transform(out)
+    steps = F.array(*[F.col(f"_t{j}") * F.lit(float(weights[j])) for j in range(rounds)])
+    running = F.aggregate(
+        steps, F.array().cast("array<double>"),
+        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
+    return out.select(*keep, running.alias("margins"))
+
+
+def margin_probability(margin):
+    """P(label 1) of a boosted margin under the logistic loss Spark fits."""
+    return 1.0 / (1.0 + F.exp(-2.0 * margin))
+
+
+def auc_by_round(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> list[float]:
+    """Exact AUC of each boosting round's probabilities against ``label``."""
+    from reviewgate.operators.metrics import roc_auc
+    per_round = round_margins(model, df, rounds).select(
+        "label", F.posexplode("margins").alias("round", "probability"))
+    rows = roc_auc(per_round.withColumnRenamed("round", "model"), keys=("model",),
+                   key_count=rounds or len(model.stages[-1].trees)).collect()
+    by_round = {r["model"]: r["auc"] for r in rows}
+    return [float(by_round.get(i) if by_round.get(i) is not None else 0.5) for i in range(len(by_round))]
+
+
 def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None) -> FittedModel:
     """Boosted trees with early stopping on a validation part of ``train``.
 
-    The round budget doubles until the validation loss has gone ``patience``
-    rounds without a gain (or the maximum is reached); the model is then
-    refitted with the best round count, which with the same seed reproduces
-    the first trees of the longer fit.
+    A seeded tenth of the training rows is held out for validation. The
+    round budget doubles until the validation AUC has gone ``patience``
+    rounds without a gain (or the maximum is reached); the model scores with
+    its trees up to the best round, which equals a fit of that many rounds
+    with the same seed.
     """
     s = settings or BoostingSettings()
     cut = F.pmod(F.xxhash64(F.lit(SEED + 1), F.col("row_id")), F.lit(1000)) < int(1000 * s.validation_fraction)
-    fit_part = train.where(~cut)
-    valid_part = _assembler(features).transform(train.where(cut))
+    fit_part = train.where(~cut).cache()
+    valid_part = train.where(cut).cache()
     budget = min(s.first_budget, s.max_rounds)
     while True:
         model = Pipeline(stages=[_assembler(features), _gbt(s, budget)]).fit(fit_part)
-        losses = model.stages[-1].evaluateEachIteration(valid_part)
-        best, stop = best_round(losses, s.patience)
+        valid_auc = auc_by_round(model, valid_part)
+        best, stop = best_round(valid_auc, s.patience)
         if stop is not None or budget >= s.max_rounds:
             break
         budget = min(2 * budget, s.max_rounds)
-    train_losses = model.stages[-1].evaluateEachIteration(_assembler(features).transform(fit_part))
-    if best < budget:
-        model = Pipeline(stages=[_assembler(features), _gbt(s, best)]).fit(fit_part)
-    curve = [(i + 1, float(train_losses[i]), float(losses[i])) for i in range(len(losses))]
+    fitted = stop or len(valid_auc)
+    train_auc = auc_by_round(model, fit_part, fitted)
+    curve = [(i + 1, train_auc[i], valid_auc[i]) for i in range(fitted)]
+    rows = fit_part.count() + valid_part.count()
+    fit_part.unpersist()
+    valid_part.unpersist()
     return FittedModel("gbdt", list(features), None, model,
-                       {"best_round": best, "stop_round": stop or len(losses), "curve": curve},
-                       train_rows=train.count())
+                       {"best_round": best, "stop_round": fitted, "curve": curve}, train_rows=rows)
 
 
 # Logistic regression, forest and network -------------------------------------------
@@ -155,10 +200,14 @@ def fit_logistic(train: DataFrame, features: Sequence[str]) -> FittedModel:
 
 
 def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = 100,
-                      max_depth: int = 16) -> FittedModel:
+                      max_depth: int = 12, min_rows_per_leaf: int = 5) -> FittedModel:
+    """Gini forest on bootstrap samples with sqrt(d) candidate features per
+    split. Leaves keep at least ``min_rows_per_leaf`` rows, which steadies
+    the forest when most features carry no signal."""
     rf = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=trees,
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
-                                maxDepth=max_depth, maxBins=64, seed=SEED)
+                                maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
+                                maxBins=32, seed=SEED)
     model = Pipeline(stages=[_assembler(features), rf]).fit(train)
     return FittedModel("random_forest", list(features), None, model, train_rows=train.count())
 
@@ -266,9 +315,9 @@ def save_model(model: FittedModel, path: str) -> None:
     meta = spark.createDataFrame(
         [(model.name, model.features, model.train_rows, int(model.extra.get("k", 0)),
           float(model.extra.get("gamma", 0.0)), list(model.extra.get("platt", (0.0, 0.0))),
-          int(model.extra.get("support_vectors", 0)))],
+          int(model.extra.get("support_vectors", 0)), int(model.extra.get("best_round", 0)))],
         "name string, features array<string>, train_rows long, k int, gamma double, "
-        "platt array<double>, support_vectors long")
+        "platt array<double>, support_vectors long, best_round int")
     meta.coalesce(1).write.mode("overwrite").parquet(f"{path}/meta")
     if model.scale:
         spark.createDataFrame(model.scale, "feature string, mean double, sd double") \
@@ -311,6 +360,8 @@ def load_model(spark: SparkSession, path: str) -> FittedModel | None:
                        "platt": tuple(meta.platt), "support_vectors": meta.support_vectors}
     else:
         model.pipeline = PipelineModel.load(f"{path}/model")
+        if meta.name == "gbdt":
+            model.extra = {"best_round": meta.best_round}
     return model
 
 

@@ -82,7 +82,7 @@ def write_reports(spark: SparkSession, model: ML.FittedModel, pred: DataFrame, f
                .withColumn("description", F.coalesce("description", "feature")))
         top.write.mode("overwrite").parquet(os.path.join(folder, "importance"))
     if model.name == "gbdt":
-        spark.createDataFrame(model.extra["curve"], "round int, train_loss double, valid_loss double") \
+        spark.createDataFrame(model.extra["curve"], "round int, train_auc double, valid_auc double") \
             .write.mode("overwrite").parquet(os.path.join(folder, "curve"))
     if model.name == "svm":
         spark.createDataFrame([(model.extra["support_vectors"],)], "support_vectors long") \
@@ -173,8 +173,6 @@ def compare_models_job(spark: SparkSession, mr_raw: DataFrame, models_dir: str,
 
 # Query entry points over a table folder ------------------------------------------
 
-# Round budget of the boosted trees in the registered queries: the contract's
-# thousand rounds with patience 50.
 def run_stratified_split(spark: SparkSession, root: str) -> DataFrame:
     from reviewgate.learners.prepare import run_stratified_split as split_query
     return split_query(spark, root)
