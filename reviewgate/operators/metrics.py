@@ -119,12 +119,16 @@ def probability_histogram(rows: DataFrame, bins: int = 20) -> DataFrame:
 
 
 def calibration_table(rows: DataFrame, bins: int = 10) -> DataFrame:
-    """model, bin, rows, mean_probability, positive_rate."""
+    """model, bin, rows, mean_probability, positive_rate.
+
+    Probabilities are summed as exact decimals (12 places), so the mean does
+    not depend on the order in which partitions are added up."""
     p = F.col("probability")
     b = F.least(F.floor(p * F.lit(float(bins))), F.lit(bins - 1)).cast("int")
     return (rows.where(in_unit_interval(p))
             .groupBy("model", b.alias("bin"))
-            .agg(F.count(F.lit(1)).alias("rows"), F.avg(p).alias("mean_probability"),
+            .agg(F.count(F.lit(1)).alias("rows"),
+                 (F.sum(p.cast("decimal(30,12)")).cast("double") / F.count(F.lit(1))).alias("mean_probability"),
                  F.avg((F.col("label") == 1).cast("double")).alias("positive_rate")))
 
 

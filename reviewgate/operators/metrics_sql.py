@@ -91,7 +91,8 @@ SELECT model, label, CAST(bin AS INTEGER) AS bin, COUNT(*) AS rows FROM binned G
 
 CALIBRATION_TABLE_SQL = f"""WITH {EVAL_ROWS}
 SELECT model, CAST(LEAST(floor(probability * 10), 9) AS INTEGER) AS bin, COUNT(*) AS rows,
-       AVG(probability) AS mean_probability, AVG(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
+       CAST(SUM(CAST(probability AS DECIMAL(30, 12))) AS DOUBLE) / COUNT(*) AS mean_probability,
+       AVG(CASE WHEN label = 1 THEN 1.0 ELSE 0.0 END) AS positive_rate
 FROM eval WHERE probability >= 0 AND probability <= 1 GROUP BY ALL"""
 
 THRESHOLD_SWEEP_SQL = f"""WITH {EVAL_ROWS},
