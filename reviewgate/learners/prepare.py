@@ -35,7 +35,7 @@ def pending_rows(mr: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame
             .select("row_id", *[F.col(f).cast("double").alias(f) for f in features]))
 
 
-def test_quotas(class_counts: dict[int, int], fraction: float = TEST_FRACTION) -> dict[int, int]:
+def holdout_quotas(class_counts: dict[int, int], fraction: float = TEST_FRACTION) -> dict[int, int]:
     """Test rows per class: ceil(fraction * n) shared by largest remainder
     (ties: class 1 first). A class with a single row is an error."""
     for label, count in class_counts.items():
@@ -60,7 +60,7 @@ def stratified_split(eligible: DataFrame, seed: int = SPLIT_SEED,
                      fraction: float = TEST_FRACTION) -> DataFrame:
     """Adds ``part`` ('train' or 'test') with exact per-class test counts."""
     counts = {r["label"]: r["n"] for r in eligible.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
-    quota = test_quotas(counts, fraction)
+    quota = holdout_quotas(counts, fraction)
     keyed = eligible.select("row_id", "label", split_hash(seed).alias("_h"), F.lit(1).alias("_one"))
     ranked = running_totals(keyed, ["label"], "_h", ["_one"], key_count=len(counts), tiebreak=["row_id"])
     limit = F.lit(None).cast("long")
