@@ -29,6 +29,9 @@ from pyspark.sql import types as T
 K = 5
 # Training matrices up to this many bytes are broadcast.
 BROADCAST_BYTES = 256 * 1024 * 1024
+# In the block plan, the largest training block and query block one group holds.
+BLOCK_BYTES = 64 * 1024 * 1024
+QUERY_BLOCK_ROWS = 20_000
 QUERY_BATCH = 2048
 
 PAIR_SCHEMA = T.StructType([
@@ -83,7 +86,8 @@ def knn_join(queries: DataFrame, train: DataFrame, features: Sequence[str], k: i
     size = n_train * (len(features) + 1) * 8
     if blocks is None and size <= broadcast_bytes:
         return _broadcast_plan(q, t, k)
-    return _block_plan(q, t, k, blocks or max(2, -(-size // broadcast_bytes)))
+    q_blocks = max(1, -(-queries.count() // QUERY_BLOCK_ROWS))
+    return _block_plan(q, t, k, blocks or max(2, -(-size // BLOCK_BYTES)), q_blocks)
 
 
 def _broadcast_plan(q: DataFrame, t: DataFrame, k: int) -> DataFrame:
@@ -102,8 +106,10 @@ def _broadcast_plan(q: DataFrame, t: DataFrame, k: int) -> DataFrame:
     return q.mapInPandas(per_partition, PAIR_SCHEMA)
 
 
-def _block_plan(q: DataFrame, t: DataFrame, k: int, blocks: int) -> DataFrame:
-    q_blocks = max(1, q.sparkSession.sparkContext.defaultParallelism)
+def _block_plan(q: DataFrame, t: DataFrame, k: int, blocks: int, q_blocks: int) -> DataFrame:
+    """Every (query block, training block) pair is one cogroup group holding
+    at most QUERY_BLOCK_ROWS queries and BLOCK_BYTES of training rows, so no
+    group grows with the tables; each keeps k candidates per query."""
     tb = F.pmod(F.xxhash64(F.col("row_id"), F.lit(17)), F.lit(blocks))
     qb = F.pmod(F.xxhash64(F.col("row_id"), F.lit(29)), F.lit(q_blocks))
     q_rep = q.withColumn("qb", qb).withColumn("tb", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
