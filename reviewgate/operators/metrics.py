@@ -21,6 +21,7 @@ from reviewgate.functions.columns import (
     decision, histogram_bin, in_unit_interval, ratio_or_null, ratio_or_zero, utc_date,
 )
 from reviewgate.operators.ordered import running_totals
+from reviewgate.session import materialized
 from reviewgate.sources.tables import read_distinct, read_table
 
 # Upper bound on model names assumed when broadcasting per-model cut points.
@@ -187,8 +188,9 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = ("model",),
 def roc_curve(rows: DataFrame, key_count: int | None = MODEL_KEYS_BOUND) -> DataFrame:
     """model, point, threshold, fpr, tpr: one point per distinct probability in
     descending order after the origin, inner collinear points dropped."""
-    per = _per_score(rows, ["model"]).withColumn("desc_order", -F.col("probability"))
-    cum = running_totals(per, ["model"], "desc_order", ["pos", "neg"], key_count=key_count)
+    per = materialized(_per_score(rows, ["model"]).withColumn("desc_order", -F.col("probability")))
+    cum = running_totals(per, ["model"], "desc_order", ["pos", "neg"], key_count=key_count,
+                         materialize=False)
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     straight = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reviewgate.session import materialized
+
 # Largest number of groups whose cut points are broadcast to every task.
 MAX_BROADCAST_GROUPS = 100_000
 
@@ -29,17 +31,21 @@ def _maybe_broadcast(df: DataFrame, rows_bound: int, limit: int) -> DataFrame:
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
                    carry: Sequence[str] = (), ranges: int = 64, key_count: int | None = None,
-                   tiebreak: Sequence[str] = ()) -> DataFrame:
+                   tiebreak: Sequence[str] = (), materialize: bool = True) -> DataFrame:
     """Adds ``cum_<c>`` (inclusive running sum in ascending ``order`` within
     ``keys``) for each column of ``sums``, and ``next_<c>`` (the value of the
     following row, null on the last) for each column of ``sums`` and ``carry``.
 
     ``key_count`` bounds the number of distinct key combinations; when it is
     small the cut points and range offsets are broadcast. ``tiebreak``
-    columns order rows that share an ``order`` value.
+    columns order rows that share an ``order`` value. The input is read
+    three times (cut points, range totals, running sums), so it is
+    materialised first unless the caller already did (``materialize``).
     """
     keys = list(keys)
     columns = list(df.columns)
+    if materialize:
+        df = materialized(df)
     if not keys:
         df = df.withColumn("_all", F.lit(0))
         keys = ["_all"]

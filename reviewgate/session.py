@@ -51,3 +51,14 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     if "://" not in path:
         os.makedirs(path, exist_ok=True)
     return path
+
+
+def materialized(df):
+    """``df`` written once to the shared checkpoint folder and read back.
+
+    Used where a plan reads the same intermediate table several times: the
+    rows are computed once, and the written copy cuts the lineage, so a lost
+    executor re-reads them instead of recomputing from the raw tables.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
