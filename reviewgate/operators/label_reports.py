@@ -120,6 +120,20 @@ def rule_vs_human_agreement(mr: DataFrame) -> DataFrame:
     return _unpivot_one_row(one, entries)
 
 
+def rule_precision(mr: DataFrame) -> DataFrame:
+    """rule, rule_label, decided, agreeing, agreement: for every rule (and the
+    scorecard, split by its pass or fail) that decides at least one
+    human-labelled MR version, how often reviewers reached the same label.
+    A rule with low agreement is a candidate for retuning."""
+    cascaded = with_cascade(mr.where(_labelled()))
+    rule, rule_label = F.col(f"{CASCADE}.rule"), F.col(f"{CASCADE}.label")
+    counts = cascaded.groupBy(rule.alias("rule"), rule_label.alias("rule_label")).agg(
+        F.count(F.lit(1)).alias("decided"),
+        F.count_if(F.col(LABEL) == rule_label).alias("agreeing"))
+    return counts.select("rule", "rule_label", "decided", "agreeing",
+                         ratio_or_null(F.col("agreeing"), F.col("decided")).alias("agreement"))
+
+
 # Slices by repository, author and month ------------------------------------------
 
 def repo_label_rates(mr: DataFrame) -> DataFrame:
@@ -254,6 +268,10 @@ def run_top_reasons(spark: SparkSession, root: str) -> DataFrame:
     return top_reasons(incremental_label(_mr(spark, root)))
 
 
+def run_rule_precision(spark: SparkSession, root: str) -> DataFrame:
+    return rule_precision(_mr(spark, root))
+
+
 def run_rule_hit_counts(spark: SparkSession, root: str) -> DataFrame:
     return rule_hit_counts(_mr(spark, root))
 

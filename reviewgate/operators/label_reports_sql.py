@@ -158,3 +158,9 @@ SELECT batch, pending, labelled, unknown,
        CAST(SUM(pending) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT)
          AS cumulative_pending
 FROM b"""
+
+RULE_PRECISION_SQL = f"""WITH {CASCADE_CTES}
+SELECT rule, rule_label, COUNT(*) AS decided,
+       COUNT(*) FILTER (WHERE can_auto_merge = rule_label) AS agreeing,
+       COUNT(*) FILTER (WHERE can_auto_merge = rule_label) / COUNT(*) AS agreement
+FROM cascaded WHERE can_auto_merge IN (0, 1) GROUP BY rule, rule_label"""

@@ -121,3 +121,14 @@ def _agreement_sql() -> str:
 
 
 LLM_VS_RULE_AGREEMENT_SQL = _agreement_sql()
+
+LLM_VS_HUMAN_AGREEMENT_SQL = f"""WITH {PARSED}, {MR_ROWS},
+cells AS (SELECT h AS human_label, m AS llm_label FROM (VALUES (0), (1)) a(h), (VALUES (0), (1)) b(m)),
+counts AS (SELECT mr.can_auto_merge AS human_label, f.label AS llm_label, COUNT(*) AS rows
+           FROM final f JOIN mr USING (row_id)
+           WHERE mr.can_auto_merge IN (0, 1) AND f.outcome IN ('accept', 'reject') GROUP BY ALL)
+SELECT CAST(c.human_label AS INTEGER) AS human_label, CAST(c.llm_label AS INTEGER) AS llm_label,
+       COALESCE(rows, 0) AS rows,
+       CASE WHEN SUM(COALESCE(rows, 0)) OVER () > 0
+            THEN COALESCE(rows, 0) / SUM(COALESCE(rows, 0)) OVER () END AS share
+FROM cells c LEFT JOIN counts USING (human_label, llm_label)"""

@@ -24,6 +24,7 @@ CASES = [
     (LR.run_rule_hit_counts, LRS.RULE_HIT_COUNTS_SQL),
     (LR.run_score_band_histogram, LRS.SCORE_BAND_HISTOGRAM_SQL),
     (LR.run_rule_vs_human_agreement, LRS.RULE_VS_HUMAN_AGREEMENT_SQL),
+    (LR.run_rule_precision, LRS.RULE_PRECISION_SQL),
     (LR.run_repo_label_rates, LRS.REPO_LABEL_RATES_SQL),
     (LR.run_author_acceptance, LRS.AUTHOR_ACCEPTANCE_SQL),
     (LR.run_monthly_label_trend, LRS.MONTHLY_LABEL_TREND_SQL),

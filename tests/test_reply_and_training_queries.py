@@ -19,6 +19,7 @@ CASES = [
     (RP.run_llm_outcome_counts, RS.LLM_OUTCOME_COUNTS_SQL),
     (RP.run_llm_retry_stats, RS.LLM_RETRY_STATS_SQL),
     (RP.run_llm_vs_rule_agreement, RS.LLM_VS_RULE_AGREEMENT_SQL),
+    (RP.run_llm_vs_human_agreement, RS.LLM_VS_HUMAN_AGREEMENT_SQL),
     (TR.run_early_stopping, TS.EARLY_STOPPING_SQL),
     (TR.run_training_curve_summary, TS.TRAINING_CURVE_SUMMARY_SQL),
     (TR.run_describe_features, TS.DESCRIBE_FEATURES_SQL),
