@@ -213,7 +213,12 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = 10
 
 
 def fit_mlp(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = (64, 32),
-            max_iter: int = 300) -> FittedModel:
+            max_iter: int = 20) -> FittedModel:
+    """Network with sigmoid hidden layers of 64 and 32 units and a softmax
+    output, trained by L-BFGS on standardised features. Spark's perceptron
+    has no weight penalty, and run to convergence it fits a few thousand rows
+    exactly and ranks unseen rows poorly; stopping L-BFGS after ``max_iter``
+    iterations is the regularisation."""
     scale, x = _with_scale("mlp", train, features)
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
                                          layers=[len(features), *hidden, 2], maxIter=max_iter,
