@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import zlib
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewgate.config import REGISTRY, THRESHOLD
+from reviewgate.config import MODEL_PARAMS_SCHEMA, REGISTRY, THRESHOLD, TRAINING_LOG_SCHEMA
 from reviewgate.functions.columns import decision
 from reviewgate.learners import models as ML
 from reviewgate.learners import neighbours
@@ -66,6 +67,35 @@ def importance_rows(model: ML.FittedModel) -> list[tuple[str, float, float | Non
     return []
 
 
+def model_param_rows(model: ML.FittedModel, run_id: int) -> list[tuple]:
+    """The fitted model's learned parameters in the model_params layout:
+    boosted-tree gain shares ('gain') and forest importance ('impurity'),
+    both leaving out features never split on; logistic coefficients on
+    standardised features ('coefficient'); the network's input weights, one
+    row per (feature, hidden unit) ('layer1_weight')."""
+    name = model.name
+    if name in ("gbdt", "random_forest"):
+        kind = "gain" if name == "gbdt" else "impurity"
+        imp = model.pipeline.stages[-1].featureImportances.toArray()
+        return [(run_id, name, kind, f, None, float(v)) for f, v in zip(model.features, imp) if v > 0]
+    if name == "logistic":
+        return [(run_id, name, "coefficient", f, None, c)
+                for f, c in ML.logistic_coefficients(model) if f != "(intercept)"]
+    if name == "mlp":
+        mlp = model.pipeline.stages[-1]
+        d, h = len(model.features), mlp.getLayers()[1]
+        first = mlp.weights.toArray()[: d * h].reshape(d, h)
+        return [(run_id, name, "layer1_weight", f, u, float(first[i, u]))
+                for i, f in enumerate(model.features) for u in range(h)]
+    return []
+
+
+def training_log_rows(model: ML.FittedModel, run_id: int, logged_at: dt.datetime) -> list[tuple]:
+    """The boosting curve in the training_log layout (one row per round)."""
+    return [(run_id, model.name, r, float(t), float(v), logged_at)
+            for r, t, v in model.extra.get("curve", [])]
+
+
 def write_reports(spark: SparkSession, model: ML.FittedModel, pred: DataFrame, folder: str,
                   catalogue: DataFrame | None) -> None:
     rows = pred.select(F.lit(model.name).alias("model"), "row_id", "label", "probability")
@@ -110,18 +140,24 @@ def train_model_job(spark: SparkSession, root: str, name: str, out: str | None =
 def train_all_job(spark: SparkSession, root: str, out: str | None = None,
                   models: Sequence[str] = REGISTRY, options: dict | None = None) -> DataFrame:
     """Fits every model on one shared split, continuing past failures.
-    Returns model, status, train_rows, test_rows, auc; writes a status table."""
+    Returns model, status, train_rows, test_rows, auc; writes a status table,
+    and the learned parameters and boosting curve in the model_params and
+    training_log layouts, so the importance and curve reports read this run."""
     out = out or new_work_dir(spark, "train_all")
     options = options or {}
     eligible, features = load_eligible(spark, root)
     split = shared_split(spark, eligible, out)
     counts = {r.part: r.n for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = split.where(F.col("part") == "train")
-    status = []
+    run_id = zlib.crc32(out.encode())
+    started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    status, params, curve = [], [], []
     for name in models:
         try:
             model = ML.fit_model(name, train, features, **options.get(name, {}))
             ML.save_model(model, os.path.join(out, "models", name))
+            params += model_param_rows(model, run_id)
+            curve += training_log_rows(model, run_id, started)
             pred_path = os.path.join(out, "predictions", name)
             test_predictions(model, split).write.mode("overwrite").parquet(pred_path)
             rows = spark.read.parquet(pred_path).withColumn("model", F.lit(name))
@@ -134,6 +170,10 @@ def train_all_job(spark: SparkSession, root: str, out: str | None = None,
         [(m, s, counts.get("train", 0), counts.get("test", 0), a) for m, s, a in status],
         "model string, status string, train_rows long, test_rows long, auc double")
     table.coalesce(1).write.mode("overwrite").parquet(os.path.join(out, "status"))
+    spark.createDataFrame(params, MODEL_PARAMS_SCHEMA).write.mode("overwrite").parquet(
+        os.path.join(out, "model_params"))
+    spark.createDataFrame(curve, TRAINING_LOG_SCHEMA).write.mode("overwrite").parquet(
+        os.path.join(out, "training_log"))
     return spark.read.parquet(os.path.join(out, "status"))
 
 

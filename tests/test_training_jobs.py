@@ -36,7 +36,20 @@ def test_train_all_then_compare(spark, tiny_root):
     assert os.path.exists(os.path.join(out, "split"))
     assert os.path.exists(os.path.join(out, "status"))
 
-    features = catalogue_features(read_table(spark, tiny_root, "feature_catalogue"))
+    from reviewgate.operators import training_reports as TRR
+    catalogue = read_table(spark, tiny_root, "feature_catalogue")
+    params = spark.read.parquet(os.path.join(out, "model_params"))
+    assert {r["kind"] for r in params.select("kind").distinct().collect()} == {
+        "gain", "impurity", "coefficient", "layer1_weight"}
+    for report in (TRR.gain_importance, TRR.impurity_importance, TRR.coefficient_importance,
+                   TRR.weight_importance):
+        top = report(params, catalogue).collect()
+        assert 1 <= len(top) <= 15
+        assert sorted(r["rank"] for r in top) == list(range(1, len(top) + 1))
+    curve = TRR.training_curve_summary(spark.read.parquet(os.path.join(out, "training_log"))).first()
+    assert curve["model"] == "gbdt" and curve["rounds"] >= 1
+
+    features = catalogue_features(catalogue)
     runs = os.path.join(out, "runs")
     comparison = TR.compare_models_job(spark, read_table(spark, tiny_root, "merge_requests"),
                                        os.path.join(out, "models"), runs, features).collect()
