@@ -85,6 +85,21 @@ class FittedModel:
         return out.select("row_id", vector_to_array("probability")[1].alias("probability"))
 
 
+# Training rows per partition when rows are laid out for a fit.
+ROWS_PER_PARTITION = 50_000
+
+
+def canonical_layout(df: DataFrame, rows: int | None = None) -> DataFrame:
+    """``df`` hash-partitioned on row_id into a count derived from its size,
+    sorted inside each partition. Row sampling in the forest and in boosting
+    is seeded per partition, so this makes a fit depend only on the seed and
+    the rows, not on how the session or the input files happened to split
+    them."""
+    rows = df.count() if rows is None else rows
+    parts = max(1, -(-rows // ROWS_PER_PARTITION))
+    return df.repartition(parts, "row_id").sortWithinPartitions("row_id")
+
+
 def _assembler(features: Sequence[str]) -> VectorAssembler:
     return VectorAssembler(inputCols=list(features), outputCol="features")
 
@@ -165,7 +180,7 @@ def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettin
     """
     s = settings or BoostingSettings()
     cut = F.pmod(F.xxhash64(F.lit(SEED + 1), F.col("row_id")), F.lit(1000)) < int(1000 * s.validation_fraction)
-    fit_part = train.where(~cut).cache()
+    fit_part = canonical_layout(train.where(~cut)).cache()
     valid_part = train.where(cut).cache()
     budget = min(s.first_budget, s.max_rounds)
     while True:
@@ -208,8 +223,9 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = 10
                                 featureSubsetStrategy="sqrt", impurity="gini", bootstrap=True,
                                 maxDepth=max_depth, minInstancesPerNode=min_rows_per_leaf,
                                 maxBins=32, seed=SEED)
-    model = Pipeline(stages=[_assembler(features), rf]).fit(train)
-    return FittedModel("random_forest", list(features), None, model, train_rows=train.count())
+    n = train.count()
+    model = Pipeline(stages=[_assembler(features), rf]).fit(canonical_layout(train, n))
+    return FittedModel("random_forest", list(features), None, model, train_rows=n)
 
 
 def fit_mlp(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = (64, 32),
@@ -220,11 +236,12 @@ def fit_mlp(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = (
     exactly and ranks unseen rows poorly; stopping L-BFGS after ``max_iter``
     iterations is the regularisation."""
     scale, x = _with_scale("mlp", train, features)
+    n = x.count()
     mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
                                          layers=[len(features), *hidden, 2], maxIter=max_iter,
                                          seed=SEED, tol=1e-6)
-    model = Pipeline(stages=[_assembler(features), mlp]).fit(x)
-    return FittedModel("mlp", list(features), scale, model, train_rows=x.count())
+    model = Pipeline(stages=[_assembler(features), mlp]).fit(canonical_layout(x, n))
+    return FittedModel("mlp", list(features), scale, model, train_rows=n)
 
 
 # kNN ------------------------------------------------------------------------------------
