@@ -40,9 +40,11 @@ SCALED = frozenset({"logistic", "svm", "knn", "mlp"})
 
 @dataclass
 class BoostingSettings:
-    """Boosting settings. Trees grow depth-wise; depth 2 keeps each tree from
-    fitting the many uninformative features that deeper trees pick up on a
-    few thousand rows (see the package notes)."""
+    """Boosting settings. Spark grows trees depth-wise, without the L1/L2
+    leaf penalties of leaf-wise boosters; on a few thousand rows where most
+    features carry no signal, trees of depth 5 (31 leaves) fit that noise and
+    rank held-out rows worse, so the default depth is 2. A fifth of the
+    training rows is held out to choose the best round."""
     learning_rate: float = 0.05
     max_depth: int = 2
     row_fraction: float = 0.8
