@@ -66,3 +66,37 @@ def test_streaming_restart_counts_nothing_twice(spark, small_root):
     a = S.streaming_rule_label(spark, small_root, labels_sink, labels_cp).count()
     b = S.streaming_rule_label(spark, small_root, labels_sink, labels_cp).count()
     assert a == b
+
+
+def test_streams_over_several_deliveries_count_copies_once(spark, small_root):
+    """The MR and score tables are re-delivered as three files each: first
+    the older half, then the newer half, then a file repeating rows of both
+    (made-up repeat deliveries). One file per micro-batch; the final sinks
+    equal the SQL over the original tables."""
+    from pyspark.sql import functions as F
+    from reviewgate.sources.tables import read_table
+    work = new_work_dir(spark, "stream_files")
+    root = os.path.join(work, "tables")
+    for name, time_col in (("merge_requests", "loaded_at"), ("score_log", "scored_at")):
+        df = read_table(spark, small_root, name)
+        middle = df.agg(F.percentile_approx(time_col, 0.5)).first()[0]
+        target = os.path.join(root, f"{name}.parquet")
+        df.where(F.col(time_col) <= middle).coalesce(1).write.mode("append").parquet(target)
+        df.where(F.col(time_col) > middle).coalesce(1).write.mode("append").parquet(target)
+        df.where(F.xxhash64(F.col(df.columns[0])) % 10 == 0).coalesce(1).write.mode("append").parquet(target)
+
+    def one_file_per_batch(name):
+        return S.table_stream(spark, root, name, files_per_trigger=1)
+
+    labels = S.rule_label_stream(one_file_per_batch("merge_requests"))
+    sink, cp = os.path.join(work, "labels"), os.path.join(work, "labels_cp")
+    labels.writeStream.format("parquet").option("path", sink).option("checkpointLocation", cp) \
+        .trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(spark.read.schema(labels.schema).parquet(sink), small_root, STS.STREAMING_RULE_LABEL_SQL)
+
+    counts = S.confusion_count_stream(one_file_per_batch("score_log"))
+    sink, cp = os.path.join(work, "counts"), os.path.join(work, "counts_cp")
+    counts.writeStream.foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(sink)) \
+        .outputMode("complete").option("checkpointLocation", cp) \
+        .trigger(availableNow=True).start().awaitTermination()
+    assert_same_rows(S.confusion_cells(spark.read.parquet(sink)), small_root, STS.STREAMING_SCORE_METRICS_SQL)
