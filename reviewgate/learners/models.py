@@ -32,6 +32,7 @@ from pyspark.sql import types as T
 
 from reviewgate.learners import neighbours
 from reviewgate.learners.prepare import apply_scale, standard_scale_params
+from reviewgate.session import materialized
 
 SEED = 2024
 # Models that learn on standardised features.
@@ -138,21 +139,36 @@ def best_round(scores: Sequence[float], patience: int) -> tuple[int, int | None]
     return best, None
 
 
+# Trees evaluated per step when building per-round margins.
+TREES_PER_STEP = 100
+
+
 def round_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> DataFrame:
     """row_id, label (when present) and ``margins``: the boosted margin after
-    each of the first ``rounds`` trees, in one narrow pass over ``df``."""
+    each of the first ``rounds`` trees.
+
+    Trees are added ``TREES_PER_STEP`` at a time; each step extends the
+    margin array from its last value and, when more trees follow, is written
+    to the checkpoint folder, so no plan grows with the number of rounds."""
     gbt = model.stages[-1]
     trees, weights = gbt.trees, gbt.treeWeights
     rounds = len(trees) if rounds is None else min(rounds, len(trees))
     keep = [c for c in ("row_id", "label") if c in df.columns]
-    out = model.stages[0].transform(df).select(*keep, "features")
-    for j in range(rounds):
-        out = trees[j].setPredictionCol(f"_t{j}").transform(out)
-    steps = F.array(*[F.col(f"_t{j}") * F.lit(float(weights[j])) for j in range(rounds)])
-    running = F.aggregate(
-        steps, F.array().cast("array<double>"),
-        lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), F.lit(0.0)) + x)))
-    return out.select(*keep, running.alias("margins"))
+    out = model.stages[0].transform(df).select(
+        *keep, "features", F.array().cast("array<double>").alias("margins"))
+    for start in range(0, rounds, TREES_PER_STEP):
+        stop = min(start + TREES_PER_STEP, rounds)
+        for j in range(start, stop):
+            out = trees[j].setPredictionCol(f"_t{j}").transform(out)
+        steps = F.array(*[F.col(f"_t{j}") * F.lit(float(weights[j])) for j in range(start, stop)])
+        last = F.coalesce(F.try_element_at("margins", F.lit(-1)), F.lit(0.0))
+        extended = F.aggregate(
+            steps, F.array().cast("array<double>"),
+            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), last) + x)))
+        out = out.select(*keep, "features", F.concat("margins", extended).alias("margins"))
+        if stop < rounds:
+            out = materialized(out)
+    return out.select(*keep, "margins")
 
 
 def margin_probability(margin):
