@@ -23,7 +23,7 @@ _LOWER[ord("A"):ord("Z") + 1] += 32
 _VALUE = np.random.Generator(np.random.PCG64(20240101)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
-_STEP = np.uint64(0xD6E8FEB86659FD93)
+_STEP = 0xD6E8FEB86659FD93
 
 
 class Texts:
@@ -119,17 +119,15 @@ def shingle_hashes(hashes: np.ndarray, first: np.ndarray, size: int) -> tuple[np
     spaced[np.arange(len(hashes)) + np.repeat(pad, n_words)] = hashes
     offsets = np.concatenate(([0], np.cumsum(counts)))
     at = np.arange(offsets[-1]) + np.repeat(first[:-1] + pad - offsets[:-1], counts)
-    total, factor = np.zeros(len(at), np.uint64), np.uint64(1)
+    total = np.zeros(len(at), np.uint64)
     for k in range(size):
-        total += spaced[at + k] * factor
-        factor = factor * _STEP
+        total += spaced[at + k] * np.uint64(pow(_STEP, k, 1 << 64))
     return mix(total), offsets
 
 
 def shingle_sets(texts: Texts, size: int, lower: bool = False) -> Iterator[np.ndarray]:
     """The sorted distinct shingle hashes of each text."""
     for block in blocks(texts):
-        with np.errstate(over="ignore"):
-            found, offsets = shingle_hashes(*word_hashes(block, lower), size)
+        found, offsets = shingle_hashes(*word_hashes(block, lower), size)
         for i in range(len(block)):
             yield np.unique(found[offsets[i]:offsets[i + 1]])
