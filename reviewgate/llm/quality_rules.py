@@ -20,7 +20,8 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reviewgate.llm.labelled import labelled_sample
 from reviewgate.llm.tables import read
@@ -131,6 +132,24 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NgramMod
     return NgramModel(weights.reshape(3, -1).astype(np.float32), *_calibration(scores[apart], label[apart]))
 
 
+def _verdicts(texts: Texts, model: NgramModel | None, keep_at: float):
+    """Counts, whether the fixed limits fail, the probability (None without a model) and whether each text is kept."""
+    found = statistics(texts)
+    failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
+    score = model.probabilities(texts) if model else None
+    return found, failed, score, ~failed & (score >= keep_at) if model else ~failed
+
+
+def keeps(text: Column | str, model: NgramModel | None, keep_at: float = KEEP_AT) -> Column:
+    """Whether the rules keep each text."""
+    @F.arrow_udf("boolean")
+    def kept(texts: pa.Array) -> pa.Array:
+        found = [_verdicts(block, model, keep_at)[3] for block in blocks(from_arrow(texts))]
+        return pa.array(np.concatenate(found) if found else np.zeros(0, bool))
+
+    return kept(text)
+
+
 def judge(docs: DataFrame, model: NgramModel | None, id_column: str = "doc_id", text_column: str = "text",
           keep_at: float = KEEP_AT) -> DataFrame:
     """For each document the counts, whether it fails the fixed limits, its
@@ -143,10 +162,7 @@ def judge(docs: DataFrame, model: NgramModel | None, id_column: str = "doc_id",
         for batch in batches:
             done = 0
             for block in blocks(from_arrow(batch.column(1))):
-                found = statistics(block)
-                failed = (found["n_words"] < MIN_WORDS) | (100 * found["n_repeat_words"] > MAX_REPEATED_PERCENT * found["n_words"])
-                score = model.probabilities(block) if model else None
-                kept = ~failed & (score >= keep_at) if model else ~failed
+                found, failed, score, kept = _verdicts(block, model, keep_at)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).slice(done, len(block)), *(pa.array(found[c], pa.int64()) for c in counts), pa.array(failed),
                      pa.array(kept), pa.array(score, pa.float64()) if model else pa.nulls(len(block), pa.float64())],
