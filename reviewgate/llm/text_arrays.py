@@ -37,10 +37,10 @@ class Texts:
 
 
 def from_arrow(column: pa.Array) -> Texts:
-    """Texts of a string column; null is an empty text."""
-    column = column.cast(pa.large_string())
+    """Texts of a string or binary column; null is an empty text."""
+    column = column.cast(pa.large_binary())
     if column.null_count:
-        column = column.fill_null("")
+        column = column.fill_null(b"")
     _, offsets, data = column.buffers()
     if not len(column) or data is None:
         return Texts(np.zeros(0, np.uint8), np.zeros(len(column) + 1, np.int64))
@@ -96,10 +96,16 @@ def words(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, texts.offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; equal bytes have equal hashes wherever they stand."""
+def hash_sums(data: np.ndarray) -> np.ndarray:
+    """Running sums of which differences give the hashes of spans."""
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_VALUE[data] * _powers_to(_BASE, len(data)), out=sums[1:])
+    return sums
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sums: np.ndarray | None = None) -> np.ndarray:
+    """A 64-bit hash of each span of bytes; equal bytes have equal hashes wherever they stand."""
+    sums = hash_sums(data) if sums is None else sums
     return mix((sums[ends] - sums[starts]) * _powers_to(_INVERSE, len(data) + 1)[starts])
 
 
