@@ -2,19 +2,21 @@
 
 Each job reads a raw table as a stream of delivered files, keeps its
 progress in a checkpoint folder under the shared checkpoint directory, and
-writes to a sink that a restart resumes without loss or duplicates:
+writes each micro-batch to a folder of its own. A restart that runs a batch
+again replaces that folder, so nothing is lost or counted twice:
 
-* streaming_rule_label: deliveries are de-duplicated on row_id (copies are
-  identical, so they share their ``loaded_at`` event time and the watermark
-  bounds the de-duplication state), labelled by the rule cascade and
-  appended to a Parquet sink, whose commit log makes the writes exactly-once;
+* streaming_rule_label: new deliveries are labelled by the rule cascade and
+  stored by the day they were loaded;
 * streaming_llm_outcomes: one state row per asked MR version holds its
-  chosen call so far; every micro-batch writes the changed rows under its
-  batch id (rewriting a batch after a failure replaces it), and outcome
-  counts read the newest row per MR version;
-* streaming_score_metrics: scores are de-duplicated on score_id and counted
-  per (model, actual, predicted) in the state store; each micro-batch
-  replaces the count table.
+  chosen call so far; every micro-batch writes the changed rows, and now and
+  then one batch gathers the newest row of every MR version, so that reports
+  never read more than one such snapshot and the few batches after it;
+* streaming_score_metrics: each micro-batch stores the ids of its new scores
+  by day, and their counts per (model, actual, predicted).
+
+Deliveries may come late by any time and repeat at any time: a row counts as
+seen if the sink holds it. Copies of a row are identical and so fall on one
+day, which is the only part of the sink that a batch is compared with.
 
 ``available_now`` runs process everything present and stop, which is how a
 nightly deployment and the tests run them; a long-running deployment drops
@@ -34,12 +36,6 @@ from reviewgate.functions.columns import decision
 from reviewgate.operators.replies import llm_outcome_counts, parsed_replies
 from reviewgate.session import new_work_dir
 
-# How far event time may trail the newest delivery before de-duplication
-# state for it is dropped. Copies of a delivery carry the same event time,
-# so this only has to cover how long after the first copy a repeat arrives.
-DEDUP_DELAY = "31 days"
-
-
 def table_stream(spark: SparkSession, root: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """The Parquet files of one table as a stream, with the declared schema."""
     reader = spark.readStream.schema(SCHEMAS[name])
@@ -59,24 +55,52 @@ def _run(writer, available_now: bool):
     return query
 
 
+def _stored(spark: SparkSession, sink: str) -> DataFrame | None:
+    """What earlier micro-batches have written; None before the first."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(sink)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return None
+    return spark.read.parquet(sink)
+
+
+def new_rows(batch: DataFrame, batch_id: int, sink: str, key: str, time: str) -> DataFrame:
+    """One copy of each row of the micro-batch that no earlier batch has
+    stored, with its ``day``. Only days that the batch holds are read."""
+    once = batch.dropDuplicates([key]).withColumn("day", F.to_date(time))
+    stored = _stored(batch.sparkSession, sink)
+    if stored is None:
+        return once
+    days = [r.day for r in once.select("day").distinct().collect()]
+    seen = stored.where((F.col("batch_id") < batch_id) & F.col("day").isin(days)).select(key, "day")
+    return once.join(seen, [key, "day"], "left_anti")
+
+
+def _write(rows: DataFrame, sink: str, batch_id: int, *by: str) -> None:
+    rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(sink, f"batch_id={batch_id}"))
+
+
 # Rule labelling ---------------------------------------------------------------
 
-def rule_label_stream(deliveries: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """row_id, mr_id, label, reason, loaded_at for each new delivery."""
-    once = (deliveries.withWatermark("loaded_at", delay)
-            .dropDuplicates(["row_id", "loaded_at"]))
-    cascade = R.cascade()
-    return once.select("row_id", "mr_id", cascade["label"].alias("label"),
-                       cascade["reason"].alias("reason"), "loaded_at")
+LABEL_SCHEMA = "row_id bigint, mr_id string, label int, reason string, loaded_at timestamp, day date, batch_id int"
+
+
+def label_deliveries(deliveries: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Labels a stream of deliveries into the sink; returns row_id, mr_id,
+    label, reason, loaded_at of every delivery there."""
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        cascade = R.cascade()
+        labelled = new_rows(batch, batch_id, sink, "row_id", "loaded_at").select(
+            "row_id", "mr_id", cascade["label"].alias("label"), cascade["reason"].alias("reason"), "loaded_at", "day")
+        _write(labelled, sink, batch_id, "day")
+
+    _run(deliveries.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+    return deliveries.sparkSession.read.schema(LABEL_SCHEMA).parquet(sink).drop("day", "batch_id")
 
 
 def streaming_rule_label(spark: SparkSession, root: str, sink: str, checkpoint: str,
                          available_now: bool = True) -> DataFrame:
-    """Labels every delivery into a Parquet sink; returns the sink's rows."""
-    labelled = rule_label_stream(table_stream(spark, root, "merge_requests"))
-    _run(labelled.writeStream.format("parquet").option("path", sink)
-         .option("checkpointLocation", checkpoint).outputMode("append"), available_now)
-    return spark.read.schema(labelled.schema).parquet(sink)
+    return label_deliveries(table_stream(spark, root, "merge_requests"), sink, checkpoint, available_now)
 
 
 # Service outcomes -------------------------------------------------------------
@@ -91,28 +115,46 @@ def chosen_call_stream(replies: DataFrame) -> DataFrame:
             .agg(F.max_by(call, F.struct(ok, "attempt", "reply_id")).alias("call")))
 
 
-def streaming_llm_outcomes(spark: SparkSession, root: str, sink: str, checkpoint: str,
-                           available_now: bool = True) -> DataFrame:
-    """Keeps the chosen call per asked MR version; returns asked, succeeded,
-    failed, accepted, rejected over the calls seen so far."""
-    chosen = chosen_call_stream(table_stream(spark, root, "llm_replies"))
+# Every so many micro-batches, one also gathers the newest calls of all earlier ones.
+BATCHES_A_SNAPSHOT = 20
+
+
+def newest_calls(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame:
+    """row_id and its newest chosen call: the last snapshot and the batches
+    after it; with ``before``, only what was stored ahead of that batch."""
+    changes = spark.read.parquet(os.path.join(sink, "changes"))
+    if before is not None:
+        changes = changes.where(F.col("batch_id") < before)
+    snapshots = _stored(spark, os.path.join(sink, "snapshots"))
+    if snapshots is not None:
+        usable = snapshots if before is None else snapshots.where(F.col("batch_id") < before)
+        last = usable.agg(F.max("batch_id")).first()[0]
+        if last is not None:
+            changes = changes.where(F.col("batch_id") >= last).unionByName(
+                snapshots.where(F.col("batch_id") == last).withColumn("batch_id", F.lit(last - 1)))
+    return changes.groupBy("row_id").agg(F.max_by("call", "batch_id").alias("call"))
+
+
+def store_outcomes(replies: DataFrame, sink: str, checkpoint: str, available_now: bool = True,
+                   batches_a_snapshot: int = BATCHES_A_SNAPSHOT) -> DataFrame:
+    """Keeps the chosen call per asked MR version of a stream of replies;
+    returns asked, succeeded, failed, accepted, rejected over the calls seen so far."""
+    spark = replies.sparkSession
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (batch.select("row_id", "call").write.mode("overwrite")
-         .parquet(os.path.join(sink, f"batch_id={batch_id}")))
+        if batch_id and batch_id % batches_a_snapshot == 0:
+            _write(newest_calls(batch.sparkSession, sink, batch_id), os.path.join(sink, "snapshots"), batch_id)
+        _write(batch.select("row_id", "call"), os.path.join(sink, "changes"), batch_id)
 
-    _run(chosen.writeStream.foreachBatch(write_batch).outputMode("update")
+    _run(chosen_call_stream(replies).writeStream.foreachBatch(write_batch).outputMode("update")
          .option("checkpointLocation", checkpoint), available_now)
-    return outcome_counts_from_sink(spark, sink)
+    return llm_outcome_counts(parsed_replies(newest_calls(spark, sink).select("call.*"))).select(
+        "asked", "succeeded", "failed", "accepted", "rejected")
 
 
-def outcome_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """Outcome counts from the newest chosen call of every MR version."""
-    store = spark.read.parquet(sink)
-    newest = (store.groupBy("row_id").agg(F.max_by("call", "batch_id").alias("call"))
-              .select("call.*"))
-    return llm_outcome_counts(parsed_replies(newest)).select(
-        "asked", "succeeded", "failed", "accepted", "rejected")
+def streaming_llm_outcomes(spark: SparkSession, root: str, sink: str, checkpoint: str,
+                           available_now: bool = True) -> DataFrame:
+    return store_outcomes(table_stream(spark, root, "llm_replies"), sink, checkpoint, available_now)
 
 
 # Score metrics ----------------------------------------------------------------
@@ -120,14 +162,15 @@ def outcome_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
 CELLS = [(a, p) for a in (0, 1) for p in (0, 1)]
 
 
-def confusion_count_stream(scores: DataFrame, threshold: float = THRESHOLD,
-                           delay: str = DEDUP_DELAY) -> DataFrame:
+COUNT_COLUMNS = [f"n_{a}_{p}" for a, p in CELLS]
+
+
+def confusion_counts(scores: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """model and one count per (actual, predicted) cell, ``n_<a>_<p>``, over
-    de-duplicated scores with a label and a probability."""
-    once = (scores.withWatermark("scored_at", delay).dropDuplicates(["score_id", "scored_at"])
-            .where(F.col("label").isNotNull() & F.col("probability").isNotNull()))
+    scores with a label and a probability."""
+    known = scores.where(F.col("label").isNotNull() & F.col("probability").isNotNull())
     predicted = decision(F.col("probability"), threshold)
-    return once.groupBy("model").agg(*[
+    return known.groupBy("model").agg(*[
         F.count_if((F.col("label") == a) & (predicted == p)).alias(f"n_{a}_{p}") for a, p in CELLS])
 
 
@@ -140,16 +183,28 @@ def confusion_cells(counts: DataFrame) -> DataFrame:
         "model", "c.actual", "c.predicted", F.col("c.rows").cast("long").alias("rows"))
 
 
-def streaming_score_metrics(spark: SparkSession, root: str, sink: str, checkpoint: str,
-                            available_now: bool = True) -> DataFrame:
-    counts = confusion_count_stream(table_stream(spark, root, "score_log"))
+def count_scores(scores: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> DataFrame:
+    """Counts a stream of scores; returns the cells over all scores seen.
+
+    The ids of a batch are stored before its counts. A batch that runs again
+    is compared with earlier batches only, so it replaces both with the same rows.
+    """
+    seen, counts = os.path.join(sink, "seen"), os.path.join(sink, "counts")
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        fresh = new_rows(batch, batch_id, seen, "score_id", "scored_at").persist()
+        _write(fresh.select("score_id", "day"), seen, batch_id, "day")
+        _write(confusion_counts(fresh), counts, batch_id)
+        fresh.unpersist()
 
-    _run(counts.writeStream.foreachBatch(write_batch).outputMode("complete")
-         .option("checkpointLocation", checkpoint), available_now)
-    return confusion_cells(spark.read.parquet(sink))
+    _run(scores.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint), available_now)
+    totals = scores.sparkSession.read.parquet(counts).groupBy("model").agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return confusion_cells(totals)
+
+
+def streaming_score_metrics(spark: SparkSession, root: str, sink: str, checkpoint: str,
+                            available_now: bool = True) -> DataFrame:
+    return count_scores(table_stream(spark, root, "score_log"), sink, checkpoint, available_now)
 
 
 # Query entry points over a table folder ---------------------------------------

@@ -3,9 +3,11 @@ neighbour search, each compared with DuckDB SQL over the same tables."""
 
 from __future__ import annotations
 
+import functools
 import os
 
 import pytest
+from pyspark.sql import functions as F
 from conftest import assert_same_rows
 
 from reviewgate.learners import prepare
@@ -68,35 +70,33 @@ def test_streaming_restart_counts_nothing_twice(spark, small_root):
     assert a == b
 
 
-def test_streams_over_several_deliveries_count_copies_once(spark, small_root):
-    """The MR and score tables are re-delivered as three files each: first
-    the older half, then the newer half, then a file repeating rows of both
-    (made-up repeat deliveries). One file per micro-batch; the final sinks
-    equal the SQL over the original tables."""
-    from pyspark.sql import functions as F
-    from reviewgate.sources.tables import read_table
+def test_streams_keep_late_rows_and_count_copies_once(spark, small_root):
+    """The tables arrive as four files, newest rows first, and a fifth that
+    repeats rows of all of them (made-up repeat deliveries), one file per
+    micro-batch. The sinks equal the SQL over the whole tables, also when
+    the last batch runs again after a stop."""
     work = new_work_dir(spark, "stream_files")
     root = os.path.join(work, "tables")
-    for name, time_col in (("merge_requests", "loaded_at"), ("score_log", "scored_at")):
+    for name, time_col in (("merge_requests", "loaded_at"), ("score_log", "scored_at"), ("llm_replies", "received_at")):
         df = read_table(spark, small_root, name)
-        middle = df.agg(F.percentile_approx(time_col, 0.5)).first()[0]
+        cuts = df.agg(F.percentile_approx(time_col, [0.25, 0.5, 0.75])).first()[0]
+        part = sum((F.col(time_col) <= F.lit(c)).cast("int") for c in cuts)
         target = os.path.join(root, f"{name}.parquet")
-        df.where(F.col(time_col) <= middle).coalesce(1).write.mode("append").parquet(target)
-        df.where(F.col(time_col) > middle).coalesce(1).write.mode("append").parquet(target)
+        for k in range(4):
+            df.where(part == k).coalesce(1).write.mode("append").parquet(target)
         df.where(F.xxhash64(F.col(df.columns[0])) % 10 == 0).coalesce(1).write.mode("append").parquet(target)
 
-    def one_file_per_batch(name):
-        return S.table_stream(spark, root, name, files_per_trigger=1)
-
-    labels = S.rule_label_stream(one_file_per_batch("merge_requests"))
-    sink, cp = os.path.join(work, "labels"), os.path.join(work, "labels_cp")
-    labels.writeStream.format("parquet").option("path", sink).option("checkpointLocation", cp) \
-        .trigger(availableNow=True).start().awaitTermination()
-    assert_same_rows(spark.read.schema(labels.schema).parquet(sink), small_root, STS.STREAMING_RULE_LABEL_SQL)
-
-    counts = S.confusion_count_stream(one_file_per_batch("score_log"))
-    sink, cp = os.path.join(work, "counts"), os.path.join(work, "counts_cp")
-    counts.writeStream.foreachBatch(lambda b, _: b.write.mode("overwrite").parquet(sink)) \
-        .outputMode("complete").option("checkpointLocation", cp) \
-        .trigger(availableNow=True).start().awaitTermination()
-    assert_same_rows(S.confusion_cells(spark.read.parquet(sink)), small_root, STS.STREAMING_SCORE_METRICS_SQL)
+    for job, name, sql in ((S.label_deliveries, "merge_requests", STS.STREAMING_RULE_LABEL_SQL),
+                           (S.count_scores, "score_log", STS.STREAMING_SCORE_METRICS_SQL),
+                           (functools.partial(S.store_outcomes, batches_a_snapshot=2), "llm_replies",
+                            STS.STREAMING_LLM_OUTCOMES_SQL)):
+        sink, checkpoint = os.path.join(work, name, "sink"), os.path.join(work, name, "checkpoint")
+        stream = S.table_stream(spark, root, name, files_per_trigger=1)
+        assert_same_rows(job(stream, sink, checkpoint), small_root, sql)
+        # A stop before the last batch was committed: a restart runs that batch again.
+        commits = sorted((int(f) for f in os.listdir(os.path.join(checkpoint, "commits")) if f.isdigit()))
+        assert commits == [0, 1, 2, 3, 4]
+        for name_of_commit in ("4", ".4.crc"):
+            os.remove(os.path.join(checkpoint, "commits", name_of_commit))
+        stream = S.table_stream(spark, root, name, files_per_trigger=1)
+        assert_same_rows(job(stream, sink, checkpoint), small_root, sql)
