@@ -9,7 +9,7 @@ PARSED = r"""chosen AS (
     FROM llm_replies) WHERE pos = 1 AND status = 200),
 asked AS (SELECT DISTINCT row_id FROM llm_replies),
 valid_body AS (
-  SELECT row_id, COALESCE(regexp_matches(body, '^\s*\{\s*\}\s*$'), true) AS empty_body,
+  SELECT row_id, COALESCE(regexp_matches(body, '^\s*\{\s*\}\s*$'), false) AS empty_body,
          CASE WHEN json_valid(body) THEN body END AS doc
   FROM chosen),
 content AS (
