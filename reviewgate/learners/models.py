@@ -14,7 +14,7 @@ saved to, and loaded from, one folder written with Spark's own writers.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -80,10 +80,6 @@ class FittedModel:
                     .select(F.col("query_row_id").alias("row_id"), "probability"))
         if self.name == "svm":
             return _svm_score(self, x)
-        if self.name == "gbdt":
-            best = self.extra["best_round"]
-            return round_margins(self.pipeline, x, best).select(
-                "row_id", margin_probability(F.element_at("margins", best)).alias("probability"))
         out = self.pipeline.transform(x)
         return out.select("row_id", vector_to_array("probability")[1].alias("probability"))
 
@@ -171,30 +167,53 @@ def round_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None
     return out.select(*keep, "margins")
 
 
-def margin_probability(margin):
-    """P(label 1) of a boosted margin under the logistic loss Spark fits."""
-    return 1.0 / (1.0 + F.exp(-2.0 * margin))
-
-
 def auc_by_round(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> list[float]:
     """Exact AUC of each boosting round's probabilities against ``label``."""
     from reviewgate.operators.metrics import roc_auc
     per_round = round_margins(model, df, rounds).select(
         "label", F.posexplode("margins").alias("round", "probability"))
-    rows = roc_auc(per_round.withColumnRenamed("round", "model"), keys=("model",),
-                   key_count=rounds or len(model.stages[-1].trees)).collect()
+    rows = roc_auc(per_round.withColumnRenamed("round", "model"), keys=("model",)).collect()
     by_round = {r["model"]: r["auc"] for r in rows}
     return [float(by_round.get(i) if by_round.get(i) is not None else 0.5) for i in range(len(by_round))]
 
 
+# Margins are counted in so many equal bins for the training part of the curve.
+CURVE_BINS, CURVE_MARGIN = 2000, 5.0
+
+
+def binned_auc_by_round(model: PipelineModel, df: DataFrame, rounds: int) -> list[float]:
+    """AUC of each round from binned margins. Each task counts its own rows, so
+    what is shuffled doesn't grow with them."""
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = np.zeros((rounds, 2, CURVE_BINS), np.int64)
+        for batch in batches:
+            for start in range(0, len(batch), 1_000):
+                part = batch.iloc[start:start + 1_000]
+                margins = np.stack(part["margins"].to_numpy())
+                place = np.clip((margins / CURVE_MARGIN + 1) * CURVE_BINS / 2, 0, CURVE_BINS - 1).astype(np.int64)
+                place += CURVE_BINS * (part["label"].to_numpy(np.int64)[:, None] + 2 * np.arange(rounds))
+                counts += np.bincount(place.ravel(), minlength=counts.size).reshape(counts.shape)
+        at = np.nonzero(counts)
+        yield pd.DataFrame(dict(zip(("round", "label", "bin"), at)) | {"n": counts[at]})
+
+    cells = (round_margins(model, df, rounds).mapInPandas(counted, "round long, label long, bin long, n long")
+             .groupBy("round", "label", "bin").agg(F.sum("n").alias("n")).toPandas())
+    counts = np.zeros((rounds, 2, CURVE_BINS))
+    counts[cells["round"], cells["label"], cells["bin"]] = cells["n"]
+    zeros, ones = counts[:, 0], counts[:, 1]
+    below = np.cumsum(zeros, axis=1) - zeros / 2
+    pairs = zeros.sum(axis=1) * ones.sum(axis=1)
+    return [float(a) for a in np.where(pairs > 0, (ones * below).sum(axis=1) / np.maximum(pairs, 1), 0.5)]
+
+
 def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None) -> FittedModel:
     """Boosted trees with early stopping on a validation part of ``train``.
 
-    A seeded tenth of the training rows is held out for validation. The
+    A seeded fifth of the training rows is held out for validation. The
     round budget doubles until the validation AUC has gone ``patience``
-    rounds without a gain (or the maximum is reached); the model scores with
-    its trees up to the best round, which equals a fit of that many rounds
-    with the same seed.
+    rounds without a gain (or the maximum is reached). A fit of the best
+    number of rounds with the same seed then has the same first trees and no
+    others; it serves scores, importance and the saved model.
     """
     s = settings or BoostingSettings()
     cut = F.pmod(F.xxhash64(F.lit(SEED + 1), F.col("row_id")), F.lit(1000)) < int(1000 * s.validation_fraction)
@@ -209,8 +228,9 @@ def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettin
             break
         budget = min(2 * budget, s.max_rounds)
     fitted = stop or len(valid_auc)
-    train_auc = auc_by_round(model, fit_part, fitted)
+    train_auc = binned_auc_by_round(model, fit_part, fitted)
     curve = [(i + 1, train_auc[i], valid_auc[i]) for i in range(fitted)]
+    model = Pipeline(stages=[_assembler(features), _gbt(s, best)]).fit(fit_part)
     rows = fit_part.count() + valid_part.count()
     fit_part.unpersist()
     valid_part.unpersist()
@@ -304,10 +324,12 @@ def _svm_score(model: FittedModel, x: DataFrame) -> DataFrame:
 
 def fit_svm(train: DataFrame, features: Sequence[str], landmarks: int = 400) -> FittedModel:
     """RBF SVM (C = 1, gamma = 1 / (d x variance)) through a Nystroem feature
-    map on ``landmarks`` training rows, with Platt-calibrated probabilities."""
+    map on ``landmarks`` training rows. Its margins are turned into
+    probabilities by a line (Platt) that is fitted on a fifth of the rows,
+    with the margins of a machine that has not seen them."""
     scale, x = _with_scale("svm", train, features)
-    x = x.cache()
     n = x.count()
+    x = canonical_layout(x, n).cache()
     d = len(features)
     sq = sum((F.col(f) * F.col(f) for f in features), F.lit(0.0))
     total = sum((F.col(f) for f in features), F.lit(0.0))
@@ -324,11 +346,20 @@ def fit_svm(train: DataFrame, features: Sequence[str], landmarks: int = 400) ->
     model = FittedModel("svm", list(features), scale, None,
                         {"landmarks": picked, "projection": projection, "gamma": gamma}, train_rows=n)
     mapped = _kernel_features(model, x).select("row_id", "label", "features").cache()
-    svc = LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / n, maxIter=500,
-                    tol=1e-8, standardization=False).fit(mapped)
-    margins = svc.transform(mapped).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
+
+    def machine(rows: DataFrame, size: int) -> LinearSVCModel:
+        return LinearSVC(featuresCol="features", labelCol="label", regParam=1.0 / max(size, 1), maxIter=500,
+                         tol=1e-8, standardization=False).fit(rows)
+
+    def margins_of(svc: LinearSVCModel, rows: DataFrame) -> DataFrame:
+        return svc.transform(rows).select("label", vector_to_array("rawPrediction")[1].alias("margin"))
+
+    apart = F.pmod(F.xxhash64(F.lit(SEED + 2), F.col("row_id")), F.lit(5)) == 0
+    unseen = margins_of(machine(mapped.where(~apart), n - n // 5), mapped.where(apart))
     platt = LogisticRegression(featuresCol="m", labelCol="label", regParam=0.0, maxIter=200).fit(
-        VectorAssembler(inputCols=["margin"], outputCol="m").transform(margins))
+        VectorAssembler(inputCols=["margin"], outputCol="m").transform(unseen))
+    svc = machine(mapped, n)
+    margins = margins_of(svc, mapped)
     model.extra.update(svc=svc, platt=(float(platt.coefficients[0]), float(platt.intercept)))
     signed = F.when(F.col("label") == 1, F.col("margin")).otherwise(-F.col("margin"))
     model.extra["support_vectors"] = margins.where(signed <= 1.0).count()

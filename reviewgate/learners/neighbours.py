@@ -10,8 +10,10 @@ Two plans, chosen by the measured size of the training side:
   ``cogroup``, which keeps only its k best candidates per query; a final
   rank over at most k candidates per block picks the k nearest.
 
-Candidates are found with the dot-product form of the distance, then the
-distances of every candidate within a small margin of the k-th are
+In both plans a task walks its training rows in tiles of fixed size and
+keeps the k nearest so far, so its memory doesn't grow with the rows it is
+given. Candidates are found with the dot-product form of the distance, then
+the distances of every candidate within a small margin of the k-th are
 recomputed directly, so near ties are ordered by the true distance and then
 by the lower training row_id.
 """
@@ -32,7 +34,10 @@ BROADCAST_BYTES = 256 * 1024 * 1024
 # In the block plan, the largest training block and query block one group holds.
 BLOCK_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK_ROWS = 20_000
-QUERY_BATCH = 2048
+# Queries and training rows compared at once: a distance matrix of 32 MB.
+QUERY_BATCH, TRAIN_TILE = 512, 8192
+# Distances recomputed at once.
+EXACT_ROWS = 50_000
 
 PAIR_SCHEMA = T.StructType([
     T.StructField("query_row_id", T.LongType()),
@@ -42,30 +47,51 @@ PAIR_SCHEMA = T.StructType([
 ])
 
 
+def _exact(q: np.ndarray, t: np.ndarray, rows: np.ndarray, cols: np.ndarray) -> np.ndarray:
+    out = np.empty(len(rows))
+    for start in range(0, len(rows), EXACT_ROWS):
+        part = slice(start, start + EXACT_ROWS)
+        diff = t[cols[part]] - q[rows[part]]
+        out[part] = np.sqrt((diff * diff).sum(1))
+    return out
+
+
+def _nearest_of_few(q: np.ndarray, t_ids: np.ndarray, t: np.ndarray, t_norm: np.ndarray, k: int):
+    """Distances and ids of the k nearest training rows of each query, nearest
+    first; infinity where there are fewer."""
+    n = len(q)
+    best, best_ids = np.full((n, k), np.inf), np.zeros((n, k), np.int64)
+    q_norm = (q * q).sum(1)[:, None]
+    for start in range(0, len(t_ids), TRAIN_TILE):
+        tile = slice(start, start + TRAIN_TILE)
+        approx = q @ t[tile].T
+        approx *= -2.0
+        approx += q_norm
+        approx += t_norm[None, tile]
+        kth = np.maximum(np.partition(approx, min(k, approx.shape[1]) - 1, axis=1)[:, min(k, approx.shape[1]) - 1], 0.0)
+        bound = np.minimum(kth, best[:, -1] ** 2)
+        rows, cols = np.nonzero(approx <= (bound + 1e-9 * (1.0 + bound) + 1e-12)[:, None])
+        dist = np.concatenate((best.ravel(), _exact(q, t[tile], rows, cols)))
+        ids = np.concatenate((best_ids.ravel(), t_ids[tile][cols]))
+        owner = np.concatenate((np.repeat(np.arange(n), k), rows))
+        order = np.lexsort((ids, dist, owner))
+        place = np.searchsorted(owner[order], np.arange(n))[:, None] + np.arange(k)
+        best, best_ids = dist[order][place], ids[order][place]
+    return best, best_ids
+
+
 def _nearest(q_ids: np.ndarray, q: np.ndarray, t_ids: np.ndarray, t: np.ndarray,
              t_norm: np.ndarray, k: int) -> pd.DataFrame:
     """k nearest training rows of each query row, exact, ties to the lower id."""
-    if len(q_ids) == 0 or len(t_ids) == 0:
-        return pd.DataFrame({c: pd.Series(dtype=d) for c, d in
-                             (("query_row_id", "int64"), ("rank", "int32"),
-                              ("train_row_id", "int64"), ("distance", "float64"))})
-    kk = min(k, len(t_ids))
-    approx = (q * q).sum(1)[:, None] + t_norm[None, :] - 2.0 * (q @ t.T)
-    np.maximum(approx, 0.0, out=approx)
-    kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1]
-    margin = 1e-9 * (1.0 + np.abs(kth)) + 1e-12
-    out_q, out_r, out_t, out_d = [], [], [], []
-    for i in range(len(q_ids)):
-        cand = np.nonzero(approx[i] <= kth[i] + margin[i])[0]
-        diff = t[cand] - q[i]
-        dist = np.sqrt((diff * diff).sum(1))
-        order = np.lexsort((t_ids[cand], dist))[:kk]
-        out_q.append(np.full(len(order), q_ids[i]))
-        out_r.append(np.arange(1, len(order) + 1, dtype=np.int32))
-        out_t.append(t_ids[cand][order])
-        out_d.append(dist[order])
-    return pd.DataFrame({"query_row_id": np.concatenate(out_q), "rank": np.concatenate(out_r),
-                         "train_row_id": np.concatenate(out_t), "distance": np.concatenate(out_d)})
+    parts = []
+    for start in range(0, len(q_ids) if len(t_ids) else 0, QUERY_BATCH):
+        own = q_ids[start:start + QUERY_BATCH]
+        dist, ids = _nearest_of_few(q[start:start + QUERY_BATCH], t_ids, t, t_norm, k)
+        found = np.isfinite(dist)
+        parts.append((np.broadcast_to(own[:, None], dist.shape)[found],
+                      np.broadcast_to(np.arange(1, k + 1, dtype=np.int32), dist.shape)[found], ids[found], dist[found]))
+    columns = [np.concatenate(c) for c in zip(*parts)] if parts else [np.zeros(0, t) for t in ("int64", "int32", "int64", "float64")]
+    return pd.DataFrame(dict(zip(("query_row_id", "rank", "train_row_id", "distance"), columns)))
 
 
 def _matrix(pdf: pd.DataFrame) -> np.ndarray:
@@ -99,9 +125,7 @@ def _broadcast_plan(q: DataFrame, t: DataFrame, k: int) -> DataFrame:
     def per_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         ids, mat, norm = shared.value
         for batch in batches:
-            for start in range(0, len(batch), QUERY_BATCH):
-                part = batch.iloc[start:start + QUERY_BATCH]
-                yield _nearest(part["row_id"].to_numpy(np.int64), _matrix(part), ids, mat, norm, k)
+            yield _nearest(batch["row_id"].to_numpy(np.int64), _matrix(batch), ids, mat, norm, k)
 
     return q.mapInPandas(per_partition, PAIR_SCHEMA)
 

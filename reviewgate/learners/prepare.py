@@ -12,21 +12,22 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewgate.config import FEATURES, LABEL, SPLIT_SEED, TEST_FRACTION
 from reviewgate.operators.labelling import complete_features
 from reviewgate.operators.ordered import running_totals
-from reviewgate.sources.tables import catalogue_features, read_distinct, read_table
+from reviewgate.session import materialized
+from reviewgate.sources.tables import catalogue_features, distinct_deliveries, read_table
 
 
-def eligible_rows(mr: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
+def eligible_rows(mr: DataFrame, features: Sequence[str] = FEATURES, *extra: Column) -> DataFrame:
     """row_id, label and the features (as DOUBLE) of rows labelled 0 or 1
-    with no missing feature."""
+    with no missing feature, and any ``extra`` columns."""
     return (mr.where(F.col(LABEL).isin(0, 1) & complete_features(features))
             .select("row_id", F.col(LABEL).alias("label"),
-                    *[F.col(f).cast("double").alias(f) for f in features]))
+                    *[F.col(f).cast("double").alias(f) for f in features], *extra))
 
 
 def pending_rows(mr: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
@@ -62,7 +63,7 @@ def stratified_split(eligible: DataFrame, seed: int = SPLIT_SEED,
     counts = {r["label"]: r["n"] for r in eligible.groupBy("label").agg(F.count(F.lit(1)).alias("n")).collect()}
     quota = holdout_quotas(counts, fraction)
     keyed = eligible.select("row_id", "label", split_hash(seed).alias("_h"), F.lit(1).alias("_one"))
-    ranked = running_totals(keyed, ["label"], "_h", ["_one"], key_count=len(counts), tiebreak=["row_id"])
+    ranked = running_totals(keyed, ["label"], "_h", ["_one"], tiebreak=["row_id"])
     limit = F.lit(None).cast("long")
     for label, q in quota.items():
         limit = F.when(F.col("label") == label, F.lit(q)).otherwise(limit)
@@ -90,9 +91,14 @@ def apply_scale(df: DataFrame, params: Sequence[tuple[str, float, float]]) -> Da
 
 # Query entry points over a table folder ------------------------------------------
 
-def load_eligible(spark: SparkSession, root: str) -> tuple[DataFrame, list[str]]:
+def load_eligible(spark: SparkSession, root: str, newest_batch: bool = True) -> tuple[DataFrame, list[str]]:
+    """The eligible rows of the raw table, written once as the split reads them
+    several times, and the features; without ``newest_batch``, only earlier batches."""
     features = catalogue_features(read_table(spark, root, "feature_catalogue"))
-    return eligible_rows(read_distinct(spark, root, "merge_requests"), features), features
+    mr = read_table(spark, root, "merge_requests")
+    if not newest_batch:
+        mr = mr.where(F.col("batch") < mr.agg(F.max("batch")).first()[0])
+    return materialized(eligible_rows(distinct_deliveries(mr, "row_id"), features)), features
 
 
 def run_stratified_split(spark: SparkSession, root: str) -> DataFrame:

@@ -24,9 +24,6 @@ from reviewgate.operators.ordered import running_totals
 from reviewgate.session import materialized
 from reviewgate.sources.tables import read_distinct, read_table
 
-# Upper bound on model names assumed when broadcasting per-model cut points.
-MODEL_KEYS_BOUND = 1_000
-
 
 # Current scores -------------------------------------------------------------------
 
@@ -164,8 +161,7 @@ def _per_score(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.count_if(F.col("label") == 0).alias("neg"))
 
 
-def roc_auc(rows: DataFrame, keys: Sequence[str] = ("model",),
-            key_count: int | None = MODEL_KEYS_BOUND) -> DataFrame:
+def roc_auc(rows: DataFrame, keys: Sequence[str] = ("model",)) -> DataFrame:
     """keys, positives, negatives, auc: the exact area under the ROC curve,
     a tied positive-negative pair counting one half; null with one class.
 
@@ -173,7 +169,7 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = ("model",),
     result does not depend on summation order.
     """
     keys = list(keys)
-    ordered = running_totals(_per_score(rows, keys), keys, "probability", ["neg"], key_count=key_count)
+    ordered = running_totals(_per_score(rows, keys), keys, "probability", ["neg"])
     neg_below = F.col("cum_neg") - F.col("neg")
     twice_u = (F.col("pos").cast("decimal(38,0)")
                * (2 * neg_below + F.col("neg")).cast("decimal(38,0)"))
@@ -185,18 +181,18 @@ def roc_auc(rows: DataFrame, keys: Sequence[str] = ("model",),
     return per_key.select(*keys, "positives", "negatives", auc.alias("auc"))
 
 
-def roc_curve(rows: DataFrame, key_count: int | None = MODEL_KEYS_BOUND) -> DataFrame:
+def roc_curve(rows: DataFrame) -> DataFrame:
     """model, point, threshold, fpr, tpr: one point per distinct probability in
     descending order after the origin, inner collinear points dropped."""
     per = materialized(_per_score(rows, ["model"]).withColumn("desc_order", -F.col("probability")))
-    cum = running_totals(per, ["model"], "desc_order", ["pos", "neg"], key_count=key_count,
+    cum = running_totals(per, ["model"], "desc_order", ["pos", "neg"],
                          materialize=False)
     first = (F.col("cum_pos") == F.col("pos")) & (F.col("cum_neg") == F.col("neg"))
     last = F.col("next_pos").isNull()
     straight = (F.col("pos") == F.col("next_pos")) & (F.col("neg") == F.col("next_neg"))
     kept = cum.where(first | last | ~straight).withColumn("one", F.lit(1))
     numbered = running_totals(kept.select("model", "desc_order", "probability", "cum_pos", "cum_neg", "one"),
-                              ["model"], "desc_order", ["one"], key_count=key_count)
+                              ["model"], "desc_order", ["one"])
     totals = per.groupBy("model").agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     points = numbered.select("model", F.col("cum_one").cast("int").alias("point"),
                              F.col("probability").alias("threshold"),

@@ -21,25 +21,29 @@ from pyspark.sql import functions as F
 
 from reviewgate.session import materialized
 
-# Largest number of groups whose cut points are broadcast to every task.
-MAX_BROADCAST_GROUPS = 100_000
+# Largest table of cut points or range totals that is broadcast to every task.
+MAX_BROADCAST_ROWS = 100_000
 
 
-def _maybe_broadcast(df: DataFrame, rows_bound: int, limit: int) -> DataFrame:
-    return F.broadcast(df) if rows_bound <= limit else df
+# Rows of a group in one range, and the most ranges a group is cut into.
+ROWS_PER_RANGE, MAX_RANGES = 200_000, 4_096
+
+
+def _maybe_broadcast(df: DataFrame, rows: int) -> DataFrame:
+    return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequence[str],
-                   carry: Sequence[str] = (), ranges: int = 64, key_count: int | None = None,
+                   carry: Sequence[str] = (), rows_per_range: int = ROWS_PER_RANGE,
                    tiebreak: Sequence[str] = (), materialize: bool = True) -> DataFrame:
     """Adds ``cum_<c>`` (inclusive running sum in ascending ``order`` within
     ``keys``) for each column of ``sums``, and ``next_<c>`` (the value of the
     following row, null on the last) for each column of ``sums`` and ``carry``.
 
-    ``key_count`` bounds the number of distinct key combinations; when it is
-    small the cut points and range offsets are broadcast. ``tiebreak``
-    columns order rows that share an ``order`` value. The input is read
-    three times (cut points, range totals, running sums), so it is
+    Groups are counted first: the largest decides how many ranges each is cut
+    into, and cut points and range totals are broadcast only if they are few.
+    ``tiebreak`` columns order rows that share an ``order`` value. The input is read
+    several times (sizes, cut points, range totals, running sums), so it is
     materialised first unless the caller already did (``materialize``).
     """
     keys = list(keys)
@@ -49,12 +53,12 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
     if not keys:
         df = df.withColumn("_all", F.lit(0))
         keys = ["_all"]
-        key_count = 1
+    groups, largest = df.groupBy(*keys).count().agg(F.count("*"), F.max("count")).first()
+    ranges = min(max(-(-(largest or 0) // rows_per_range), 2), MAX_RANGES)
     probes = [i / ranges for i in range(1, ranges)]
     cuts = df.groupBy(*keys).agg(
         F.percentile_approx(order, probes, 10_000).alias("_cuts"))
-    bound = key_count if key_count is not None else MAX_BROADCAST_GROUPS + 1
-    ranged = df.join(_maybe_broadcast(cuts, bound, MAX_BROADCAST_GROUPS), keys)
+    ranged = df.join(_maybe_broadcast(cuts, groups), keys)
     ranged = ranged.withColumn(
         "_range", F.size(F.filter(F.col("_cuts"), lambda c: c < F.col(order)))).drop("_cuts")
 
@@ -80,9 +84,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: str, sums: Sequenc
         *[F.coalesce(F.sum(f"_tot_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sums],
         F.lead("_first").over(across).alias("_next_first"),
     )
-    offsets_bound = bound * ranges
-    out = local.join(_maybe_broadcast(offsets, offsets_bound, MAX_BROADCAST_GROUPS * 4),
-                     keys + ["_range"])
+    out = local.join(_maybe_broadcast(offsets, groups * ranges), keys + ["_range"])
     return out.select(
         *columns,
         *[(F.col(f"_local_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in sums],

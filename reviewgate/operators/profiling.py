@@ -14,9 +14,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from reviewgate.config import FEATURES, LABEL
+from reviewgate.config import FEATURES, LABEL, PENDING
 from reviewgate.functions.columns import author_key
 from reviewgate.functions.rules import feature_column
+from reviewgate.operators.ordered import running_totals
+from reviewgate.session import materialized
 from reviewgate.sources.tables import catalogue_features, read_distinct, read_table
 
 
@@ -92,6 +94,45 @@ def approx_quantiles(df: DataFrame, key: str, value: str, out: str,
 
 # Query entry points over a table folder ----------------------------------------
 
+def feature_drift(mr: DataFrame, catalogue: DataFrame) -> DataFrame:
+    """How far pending rows differ from labelled ones, per catalogue feature:
+    row counts and null shares of both sides, and the largest difference
+    between their cumulative distributions (0: alike, 1: apart).
+
+    Rows are counted per feature and value before they are sorted, so no
+    task sorts the rows of a whole feature.
+    """
+    features = catalogue_features(catalogue)
+    sides = mr.where(F.col(LABEL).isin(0, 1, PENDING)).select(
+        (F.col(LABEL) == PENDING).cast("int").alias("pending"),
+        F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("value")) for f in features])).alias("v"))
+    counted = sides.groupBy("v.feature", "v.value").agg(
+        F.count_if(F.col("pending") == 0).alias("labelled"), F.count_if(F.col("pending") == 1).alias("waiting"))
+    counted = materialized(counted)
+    known = F.col("value").isNotNull()
+    totals = counted.groupBy("feature").agg(
+        F.sum(F.when(known, F.col("labelled")).otherwise(0)).alias("labelled_rows"),
+        F.sum(F.when(known, F.col("waiting")).otherwise(0)).alias("pending_rows"),
+        F.sum("labelled").alias("all_labelled"), F.sum("waiting").alias("all_pending"))
+    running = running_totals(counted.where(known), ["feature"], "value", ["labelled", "waiting"], materialize=False)
+    gap = F.abs(F.col("cum_labelled") / F.col("labelled_rows") - F.col("cum_waiting") / F.col("pending_rows"))
+    both = (F.col("labelled_rows") > 0) & (F.col("pending_rows") > 0)
+    distance = running.join(totals, "feature").where(both).groupBy("feature").agg(F.max(gap).alias("distance"))
+
+    def null_share(rows: str, known_rows: str):
+        return F.when(F.col(rows) > 0, (F.col(rows) - F.col(known_rows)) / F.col(rows))
+
+    return (catalogue.select("feature", "ordinal").join(totals, "feature", "left").join(distance, "feature", "left")
+            .select("feature", "ordinal", F.coalesce("labelled_rows", F.lit(0)).alias("labelled_rows"),
+                    F.coalesce("pending_rows", F.lit(0)).alias("pending_rows"),
+                    null_share("all_labelled", "labelled_rows").alias("labelled_null_share"),
+                    null_share("all_pending", "pending_rows").alias("pending_null_share"), "distance"))
+
+
+def run_feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    return feature_drift(read_distinct(spark, root, "merge_requests"), read_table(spark, root, "feature_catalogue"))
+
+
 def _features(spark: SparkSession, root: str) -> list[str]:
     return catalogue_features(read_table(spark, root, "feature_catalogue"))
 

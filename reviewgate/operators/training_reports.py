@@ -134,6 +134,46 @@ def weight_importance(params: DataFrame, catalogue: DataFrame, k: int = TOP_FEAT
 
 # Query entry points over a table folder ----------------------------------------
 
+# Runs of all models --------------------------------------------------------------------
+
+def compare_runs(status: DataFrame, old_job: int | None = None, new_job: int | None = None) -> DataFrame:
+    """model, old_job, new_job, AUC and F1 of each and their change, and
+    ``may_replace``: whether the new model is at least as good in both.
+
+    Without ids, the two runs reported last are compared. A run is as old as
+    its first report; of a model's reports in a run the latest counts.
+    """
+    if new_job is None or old_job is None:
+        runs = status.groupBy("job_id").agg(F.min("reported_at").alias("first")).orderBy(F.desc("first"), F.desc("job_id"))
+        last = [r.job_id for r in runs.limit(3).collect()]
+        new_job = last[0] if new_job is None and last else new_job
+        old_job = next((j for j in last if j != new_job), None) if old_job is None else old_job
+    tp, fp, fn = F.col("r.tp"), F.col("r.fp"), F.col("r.fn")
+    errors = 2 * tp + fp + fn
+    ok = F.col("r.status") == "ok"
+    latest = F.max_by(F.struct("status", "auc", "tp", "fp", "fn"), F.struct("reported_at", "status_id"))
+    reports = (status.where(F.col("job_id").isin([j for j in (old_job, new_job) if j is not None]))
+               .groupBy("job_id", "model").agg(latest.alias("r"))
+               .select("job_id", "model", F.when(ok, F.col("r.auc")).alias("auc"),
+                       F.when(ok, F.when(errors > 0, 2 * tp / errors).when(errors == 0, 0.0)).alias("f1")))
+
+    def side(job: int | None, value: str):
+        return F.max(F.when(F.col("job_id") == F.lit(job), F.col(value)))
+
+    both = reports.groupBy("model").agg(*[
+        side(job, value).alias(f"{name}_{value}") for name, job in (("old", old_job), ("new", new_job)) for value in ("auc", "f1")])
+    better = [F.col(f"new_{v}") >= F.coalesce(f"old_{v}", f"new_{v}") for v in ("auc", "f1")]
+    return both.select(
+        "model", F.lit(old_job).cast("bigint").alias("old_job"), F.lit(new_job).cast("bigint").alias("new_job"),
+        "old_auc", "new_auc", (F.col("new_auc") - F.col("old_auc")).alias("auc_change"),
+        "old_f1", "new_f1", (F.col("new_f1") - F.col("old_f1")).alias("f1_change"),
+        F.coalesce(better[0] & better[1], F.lit(False)).alias("may_replace"))
+
+
+def run_compare_runs(spark: SparkSession, root: str) -> DataFrame:
+    return compare_runs(read_table(spark, root, "run_status"))
+
+
 def run_early_stopping(spark: SparkSession, root: str) -> DataFrame:
     return early_stopping(read_table(spark, root, "training_log"))
 

@@ -62,3 +62,19 @@ WEIGHT_IMPORTANCE_SQL = f"""WITH per AS (SELECT run_id, feature, AVG(abs(value))
                                    WHERE kind = 'layer1_weight' GROUP BY run_id, feature),
 {_TOP.format(value='importance')}
 SELECT run_id, CAST(rank AS INTEGER) AS rank, feature, importance, description FROM ranked WHERE rank <= 15"""
+
+
+COMPARE_RUNS_SQL = """
+WITH runs AS (SELECT job_id, row_number() OVER (ORDER BY min(reported_at) DESC, job_id DESC) AS k FROM run_status GROUP BY job_id),
+jobs AS (SELECT max(job_id) FILTER (WHERE k = 2) AS old_job, max(job_id) FILTER (WHERE k = 1) AS new_job FROM runs),
+latest AS (SELECT DISTINCT ON (job_id, model) * FROM run_status ORDER BY job_id, model, reported_at DESC, status_id DESC),
+measured AS (SELECT job_id, model, CASE WHEN status = 'ok' THEN auc END AS auc,
+                    CASE WHEN status = 'ok' THEN CASE WHEN 2 * tp + fp + fn = 0 THEN 0.0 ELSE 2.0 * tp / (2 * tp + fp + fn) END END AS f1
+             FROM latest),
+sides AS (SELECT m.model, j.old_job, j.new_job, max(m.auc) FILTER (WHERE m.job_id = j.old_job) AS old_auc,
+                 max(m.auc) FILTER (WHERE m.job_id = j.new_job) AS new_auc, max(m.f1) FILTER (WHERE m.job_id = j.old_job) AS old_f1,
+                 max(m.f1) FILTER (WHERE m.job_id = j.new_job) AS new_f1
+          FROM measured m JOIN jobs j ON m.job_id IN (j.old_job, j.new_job) GROUP BY ALL)
+SELECT model, old_job, new_job, old_auc, new_auc, new_auc - old_auc AS auc_change, old_f1, new_f1, new_f1 - old_f1 AS f1_change,
+       coalesce(new_auc >= coalesce(old_auc, new_auc) AND new_f1 >= coalesce(old_f1, new_f1), false) AS may_replace
+FROM sides"""

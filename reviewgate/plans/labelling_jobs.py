@@ -6,7 +6,9 @@ it is given: the raw table with the new labels (all columns), the labelled
 training table (labels 0 and 1 only) and the label reports. When nothing is
 pending it writes nothing. The labelled rows are written once and every
 later step reads them back, so the cascade runs once and a lost executor
-never recomputes it from the raw deliveries.
+never recomputes it from the raw deliveries. The raw table is replaced last:
+a run that stops before leaves its rows pending, and the next run writes
+everything again.
 
 llm_label_job relabels every MR version from the chat service's stored
 replies: it renders the prompt table, writes the relabelled table (all MR
@@ -24,7 +26,8 @@ from reviewgate.config import LABEL, MR_SCHEMA, PENDING
 from reviewgate.operators import label_reports as LR
 from reviewgate.operators import replies as RP
 from reviewgate.operators.labelling import with_incremental_label
-from reviewgate.session import new_work_dir
+from reviewgate.session import materialized, new_work_dir
+from reviewgate.sources.csv_io import write_csv
 from reviewgate.sources.tables import distinct_deliveries, read_table
 
 RULE_JOB_COLUMNS = ("row_id", "mr_id", LABEL, "reason", "method")
@@ -32,35 +35,36 @@ LLM_JOB_COLUMNS = ("row_id", "mr_id", LABEL, "outcome", "reason")
 RULE_JOB_SCHEMA = "row_id bigint, mr_id string, can_auto_merge int, reason string, method string"
 
 
-def rule_label_job(spark: SparkSession, mr_raw: DataFrame, out: str) -> DataFrame:
+def rule_label_job(spark: SparkSession, mr_raw: DataFrame, out: str, raw_path: str | None = None) -> DataFrame:
     """Labels pending rows; writes ``run`` (all columns with reason and
-    method), ``raw`` (the MR columns with the new labels), ``labelled`` and
-    ``reports/*`` under ``out``. Returns row_id, mr_id, can_auto_merge, reason, method of every
-    row labelled 0 or 1, or no rows when nothing was pending."""
-    mr = distinct_deliveries(mr_raw, "row_id")
-    if mr.where(F.col(LABEL) == PENDING).limit(1).count() == 0:
+    method), ``labelled`` and ``reports/*`` under ``out``, and last the MR
+    columns with the new labels to ``raw_path`` (default: ``raw`` under
+    ``out``), which may be the table that was read. Returns row_id, mr_id, can_auto_merge,
+    reason, method of every row labelled 0 or 1, or no rows when nothing was pending."""
+    if not mr_raw.where(F.col(LABEL) == PENDING).limit(1).count():
         return spark.createDataFrame([], RULE_JOB_SCHEMA)
+    mr = distinct_deliveries(mr_raw, "row_id")
     run_path = os.path.join(out, "run")
     (with_incremental_label(mr).drop(LABEL).withColumnRenamed("label", LABEL)
      .select(*MR_SCHEMA.fieldNames(), "reason", "method")
      .write.mode("overwrite").parquet(run_path))
     written = spark.read.parquet(run_path)
-    written.select(*MR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(out, "raw"))
-    (written.where(F.col(LABEL).isin(0, 1)).select(*MR_SCHEMA.fieldNames())
-     .write.mode("overwrite").parquet(os.path.join(out, "labelled")))
+    labelled = written.where(F.col(LABEL).isin(0, 1))
+    labelled.select(*MR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(os.path.join(out, "labelled"))
     LR.label_distribution(written).write.mode("overwrite").parquet(
         os.path.join(out, "reports", "label_distribution"))
     LR.label_method_counts(written.withColumnRenamed(LABEL, "label")).write.mode("overwrite").parquet(
         os.path.join(out, "reports", "label_method_counts"))
-    return written.where(F.col(LABEL).isin(0, 1)).select(*RULE_JOB_COLUMNS)
+    written.select(*MR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(raw_path or os.path.join(out, "raw"))
+    return labelled.select(*RULE_JOB_COLUMNS)
 
 
 def llm_label_job(spark: SparkSession, mr_raw: DataFrame, replies: DataFrame,
                   catalogue: DataFrame | None, out: str) -> DataFrame:
     """Relabels every MR version from the stored replies; writes ``prompts``,
     ``labelled``, ``audit`` and ``reports/llm_outcome_counts`` under ``out``.
-    Returns row_id, mr_id, can_auto_merge, outcome, reason per MR version."""
-    mr = distinct_deliveries(mr_raw, "row_id")
+    The audit is a CSV table. Returns row_id, mr_id, can_auto_merge, outcome, reason per MR version."""
+    mr = materialized(distinct_deliveries(mr_raw, "row_id"))
     RP.prompt_table(mr, RP.catalogue_groups(catalogue)).write.mode("overwrite").parquet(
         os.path.join(out, "prompts"))
     parsed_path = os.path.join(out, "parsed")
@@ -69,7 +73,7 @@ def llm_label_job(spark: SparkSession, mr_raw: DataFrame, replies: DataFrame,
     labelled_path = os.path.join(out, "labelled")
     (RP.llm_label(mr, parsed).select(*MR_SCHEMA.fieldNames(), "outcome", "reason")
      .write.mode("overwrite").parquet(labelled_path))
-    RP.label_audit(mr, parsed).write.mode("overwrite").parquet(os.path.join(out, "audit"))
+    write_csv(RP.label_audit(mr, parsed), os.path.join(out, "audit"))
     RP.llm_outcome_counts(parsed).write.mode("overwrite").parquet(
         os.path.join(out, "reports", "llm_outcome_counts"))
     return spark.read.parquet(labelled_path).select(*LLM_JOB_COLUMNS)

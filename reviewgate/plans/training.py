@@ -26,7 +26,7 @@ from reviewgate.learners.prepare import (
     apply_scale, eligible_rows, load_eligible, pending_rows, standard_scale_params, stratified_split,
 )
 from reviewgate.operators import metrics as M
-from reviewgate.session import new_work_dir
+from reviewgate.session import materialized, new_work_dir
 from reviewgate.sources.snapshots import latest_snapshot
 from reviewgate.sources.tables import catalogue_features, read_distinct, read_table
 
@@ -99,8 +99,9 @@ def training_log_rows(model: ML.FittedModel, run_id: int, logged_at: dt.datetime
 def write_reports(spark: SparkSession, model: ML.FittedModel, pred: DataFrame, folder: str,
                   catalogue: DataFrame | None) -> None:
     rows = pred.select(F.lit(model.name).alias("model"), "row_id", "label", "probability")
-    M.classification_metrics(rows).write.mode("overwrite").parquet(os.path.join(folder, "metrics"))
+    M.model_comparison(rows, [model.name]).write.mode("overwrite").parquet(os.path.join(folder, "metrics"))
     M.confusion_matrix(rows).write.mode("overwrite").parquet(os.path.join(folder, "confusion"))
+    M.probability_histogram(rows).write.mode("overwrite").parquet(os.path.join(folder, "histogram"))
     imp = importance_rows(model)
     if imp:
         table = spark.createDataFrame(imp, "feature string, importance double, coefficient double")
@@ -138,14 +139,16 @@ def train_model_job(spark: SparkSession, root: str, name: str, out: str | None =
 
 
 def train_all_job(spark: SparkSession, root: str, out: str | None = None,
-                  models: Sequence[str] = REGISTRY, options: dict | None = None) -> DataFrame:
-    """Fits every model on one shared split, continuing past failures.
+                  models: Sequence[str] = REGISTRY, options: dict | None = None,
+                  newest_batch: bool = True) -> DataFrame:
+    """Fits every model on one shared split, continuing past failures; without
+    ``newest_batch``, that batch is left out, to test the models on it.
     Returns model, status, train_rows, test_rows, auc; writes a status table,
     and the learned parameters and boosting curve in the model_params and
     training_log layouts, so the importance and curve reports read this run."""
     out = out or new_work_dir(spark, "train_all")
     options = options or {}
-    eligible, features = load_eligible(spark, root)
+    eligible, features = load_eligible(spark, root, newest_batch)
     split = shared_split(spark, eligible, out)
     counts = {r.part: r.n for r in split.groupBy("part").agg(F.count(F.lit(1)).alias("n")).collect()}
     train = split.where(F.col("part") == "train")
@@ -211,6 +214,30 @@ def compare_models_job(spark: SparkSession, mr_raw: DataFrame, models_dir: str,
                     "auc"))
 
 
+def walk_forward(eligible: DataFrame, features: Sequence[str], out: str, name: str = "logistic", **options) -> DataFrame:
+    """month, train_rows, test_rows, accuracy, f1, auc: for each month, a model
+    fitted on all earlier months is tested on it. Months before which a class
+    is missing are left out. ``eligible`` has a date column ``month``."""
+    spark = eligible.sparkSession
+    counts = eligible.groupBy("month").agg(F.count_if(F.col("label") == 1).alias("ones"), F.count("*").alias("n")).orderBy("month").collect()
+    sizes, ones, n = [], 0, 0
+    for c in counts:
+        if 0 < ones < n:
+            month = F.col("month") == F.lit(c.month)
+            model = ML.fit_model(name, eligible.where(F.col("month") < F.lit(c.month)).drop("month"), features, **options)
+            test = eligible.where(month)
+            (test.select("row_id", "label").join(model.score(test), "row_id").withColumn("model", F.lit(str(c.month)))
+             .select("model", "row_id", "label", "probability").write.mode("overwrite").parquet(os.path.join(out, f"month={c.month}")))
+            sizes.append((c.month, n, c.n))
+        ones, n = ones + c.ones, n + c.n
+    tested = spark.createDataFrame(sizes, "month date, train_rows bigint, test_rows bigint")
+    if not sizes:
+        return tested.selectExpr("*", "double(null) AS accuracy", "double(null) AS f1", "double(null) AS auc")
+    metrics = M.model_comparison(spark.read.parquet(*[os.path.join(out, f"month={m}") for m, *_ in sizes]))
+    return (tested.join(metrics, F.col("month").cast("string") == F.col("model"), "left")
+            .select("month", "train_rows", "test_rows", "accuracy", "f1", "auc"))
+
+
 # Query entry points over a table folder ------------------------------------------
 
 def run_stratified_split(spark: SparkSession, root: str) -> DataFrame:
@@ -328,23 +355,35 @@ def run_batch_score(spark: SparkSession, root: str, name: str = "logistic") -> D
                                        decision(F.col("probability")).alias("decision"))
 
 
+def model_facts(spark: SparkSession, models_dir: str, registry: Sequence[str] = REGISTRY) -> DataFrame:
+    """Training rows of every saved model, kNN's k and the SVM's support vectors."""
+    facts = []
+    for name in registry:
+        model = ML.load_model(spark, os.path.join(models_dir, name))
+        if model is not None:
+            facts.append((name, "train_rows", model.train_rows))
+            facts += [(name, fact, int(model.extra[fact])) for fact in ("k", "support_vectors") if fact in model.extra]
+    return spark.createDataFrame(facts, "model string, fact string, value long")
+
+
 def run_model_facts(spark: SparkSession, root: str) -> DataFrame:
-    """Training rows of every model, kNN's k and the SVM's support vectors."""
+    """Trains every model, then states the facts of the saved ones."""
     work = new_work_dir(spark, "model_facts")
-    eligible, features = load_eligible(spark, root)
-    split = shared_split(spark, eligible, work)
-    train = split.where(F.col("part") == "train")
-    svm = ML.fit_svm(train, features)
-    n = svm.train_rows
-    facts = [(m, "train_rows", n) for m in REGISTRY]
-    facts += [("knn", "k", neighbours.K), ("svm", "support_vectors", int(svm.extra["support_vectors"]))]
-    return spark.createDataFrame(facts, "model string, fact string, value long")
+    train_all_job(spark, root, work)
+    return model_facts(spark, os.path.join(work, "models"))
 
 
 def run_compare_models_job(spark: SparkSession, root: str) -> DataFrame:
-    """Trains every model, then compares them on the newest snapshot."""
+    """Trains every model on all batches but the newest, then compares them on that one."""
     work = new_work_dir(spark, "compare")
-    train_all_job(spark, root, work)
+    train_all_job(spark, root, work, newest_batch=False)
     features = catalogue_features(read_table(spark, root, "feature_catalogue"))
     return compare_models_job(spark, read_table(spark, root, "merge_requests"),
                               os.path.join(work, "models"), os.path.join(work, "runs"), features)
+
+
+def run_walk_forward_job(spark: SparkSession, root: str) -> DataFrame:
+    features = catalogue_features(read_table(spark, root, "feature_catalogue"))
+    month = F.trunc("created_at", "month").alias("month")
+    eligible = materialized(eligible_rows(read_distinct(spark, root, "merge_requests"), features, month))
+    return walk_forward(eligible, features, new_work_dir(spark, "walk_forward"))

@@ -14,7 +14,7 @@ import pytest
 from reviewgate.session import local_session
 
 TABLES = ("merge_requests", "llm_replies", "score_log", "training_log", "model_params",
-          "feature_catalogue")
+          "feature_catalogue", "run_status")
 
 
 def data_dir(scale: str) -> str:

@@ -56,7 +56,7 @@ def test_split_sizes_are_exact_and_repeatable(spark, small_root):
         again.where("part = 'test'").select("row_id")).count() == 0
 
 
-def holdout_quotas_follow_largest_remainder():
+def test_holdout_quotas_follow_largest_remainder():
     assert holdout_quotas({0: 5, 1: 5}) == {0: 1, 1: 1}
     assert holdout_quotas({0: 3, 1: 4}) == {0: 1, 1: 1}  # ceil(1.4) = 2 test rows
     with pytest.raises(ValueError):
