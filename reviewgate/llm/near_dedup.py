@@ -68,7 +68,7 @@ def signatures(sets: np.ndarray, offsets: np.ndarray, places: int) -> np.ndarray
         going = (out.reshape(-1, places).max(axis=1) >= (np.uint64(rank + 1) << _LEVEL))[owner]
         if order is None:
             element, owner, at = element[going], owner[going], at[going]
-            order = np.broadcast_to(np.arange(places, dtype=np.uint16), (len(element), places)).copy()
+            order = np.broadcast_to(np.arange(places, dtype=np.min_scalar_type(places)), (len(element), places)).copy()
             order[np.arange(len(element)), at] = 0
         else:
             order[row, at] = order[:, rank]

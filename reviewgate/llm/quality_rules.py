@@ -85,15 +85,19 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(block)
 
 
-def _logistic(places: np.ndarray, shares: np.ndarray, owner: np.ndarray, labels: np.ndarray, steps: int = 150,
-              rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
-    """Weights of a logistic regression, by full gradient steps scaled per weight (Adam)."""
+def _scores(places: np.ndarray, shares: np.ndarray, owner: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
+    return np.bincount(owner, shares * weights.astype(np.float32)[places], minlength=n)
+
+
+def _logistic(places: np.ndarray, shares: np.ndarray, owner: np.ndarray, labels: np.ndarray, learnt: np.ndarray,
+              steps: int = 150, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
+    """Weights of a logistic regression on the ``learnt`` rows, by full gradient steps scaled per weight (Adam)."""
     weights, mean, square = (np.zeros(3 * _PLACES) for _ in range(3))
-    balance = np.where(labels == 1, 0.5 / max((labels == 1).mean(), 1e-9), 0.5 / max((labels == 0).mean(), 1e-9)) / len(labels)
+    n, good = learnt.sum(), labels[learnt].mean()
+    balance = learnt * np.where(labels == 1, 0.5 / good, 0.5 / (1 - good)) / n  # both kinds weigh the same
     for step in range(1, steps + 1):
-        score = np.bincount(owner, shares * weights[places], minlength=len(labels))
-        error = (1 / (1 + np.exp(-score)) - labels) * balance
-        slope = np.bincount(places, shares * error[owner], minlength=len(weights)) + decay * weights / len(labels)
+        error = (1 / (1 + np.exp(-_scores(places, shares, owner, weights, len(labels)))) - labels) * balance
+        slope = np.bincount(places, shares * error.astype(np.float32)[owner], minlength=len(weights)) + decay * weights / n
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return weights
@@ -124,11 +128,10 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NgramMod
         return None
     sizes = table["places"].combine_chunks().value_lengths().to_numpy()
     places, shares = (table[c].combine_chunks().flatten().to_numpy() for c in ("places", "shares"))
-    owner = np.repeat(np.arange(len(label)), sizes)
-    learnt = ~apart[owner]
-    number = np.cumsum(~apart) - 1
-    weights = _logistic(places[learnt], shares[learnt], number[owner[learnt]], label[~apart])
-    scores = np.bincount(owner, shares * weights[places], minlength=len(label))
+    del table
+    owner = np.repeat(np.arange(len(label), dtype=np.int32), sizes)
+    weights = _logistic(places, shares, owner, label, ~apart)
+    scores = _scores(places, shares, owner, weights, len(label))
     return NgramModel(weights.reshape(3, -1).astype(np.float32), *_calibration(scores[apart], label[apart]))
 
 
