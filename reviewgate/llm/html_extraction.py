@@ -36,6 +36,8 @@ from reviewgate.llm.tables import read
 MIN_PAGES, MIN_IMPORTANCE = 10, 0.2
 #: The part of the layout in a node's importance; the rest is its content.
 LAYOUT_PART = 0.1
+#: The pages of a host are dealt out in so many lots, as one host may have most pages.
+HOST_LOTS = 64
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -190,13 +192,15 @@ def extract(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, main ``text`` and its length ``n_chars`` of each page."""
     pages = pages.select("page_id", "url", "html", host("url").alias("host"))
     template = (style_tree(pages).where((F.col("pages") >= MIN_PAGES) & (F.col("importance") < MIN_IMPORTANCE))
-                .groupBy("host").agg(F.collect_list("node").alias("template")))
+                .groupBy("host").agg(F.collect_list("node").alias("template"))
+                .withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(HOST_LOTS - 1)))))
 
     @F.arrow_udf("string")
     def texts(html: pa.Array, nodes: pa.Array) -> pa.Array:
         return pa.array([main_text(h.as_py(), frozenset(n.as_py() or ())) for h, n in zip(html, nodes)], pa.string())
 
-    found = pages.join(template, "host", "left").select("page_id", "url", texts("html", "template").alias("text"))
+    lots = pages.withColumn("lot", F.pmod(F.xxhash64("page_id", "url"), F.lit(HOST_LOTS)).cast("int"))
+    found = lots.join(template, ["host", "lot"], "left").select("page_id", "url", texts("html", "template").alias("text"))
     return found.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
