@@ -6,7 +6,8 @@ else, in the same document or another one. Matches never cross documents.
 1. Each 200-byte window picks an anchor: of its 100-byte strings, the one with
    the smallest hash. Equal windows pick equal anchors, so an anchor that
    occurs once rules out all windows that picked it. Neighbouring windows with
-   one anchor are a stretch.
+   one anchor are a stretch. Anchors that occur more than once are noted in a bitmap of
+   fixed size, by which tasks leave out most other stretches before anything is shuffled.
 2. Stretches with equal text are repeated as a whole. They are told by two 64-bit hashes.
 3. Stretches that share an anchor but not all their text are compared byte for
    byte: the Burrows-Wheeler transforms of their texts are merged, which brings
@@ -17,7 +18,7 @@ Stretches that share an anchor and differ elsewhere meet in one task, with about
 
 Null and empty texts, and those under 200 bytes, stay whole. Of repeated rows,
 each is removed, as its text also starts in the other. Rows that share a doc_id but not
-the text lose the spans found in either; rows without a doc_id are told apart by their text.
+the text lose the spans found in either. Rows without a doc_id stay whole and aren't compared.
 Other columns are ignored.
 """
 
@@ -27,12 +28,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from reviewgate.llm.burrows_wheeler import repeated, transform
 from reviewgate.llm.tables import read
 from reviewgate.llm.text_arrays import Texts, blocks, from_arrow, hash_sums, mix, span_hashes
+from reviewgate.session import materialized
 
 LENGTH = 200
 #: Parts of stretches that are ruled out together have so many windows.
@@ -40,6 +43,8 @@ PART = 16
 #: Texts are merged in lots of about so many bytes, from shards of a quarter of that.
 LOT_BYTES = 64_000
 _PLACE = np.uint64((1 << 28) - 1)
+#: The bitmap of repeated anchors has 2**27 bits (16 MB), made in parts of 2**20.
+BITMAP_BITS, BITMAP_PART = 27, 20
 
 
 def _sliding_least(keys: np.ndarray, width: int) -> np.ndarray:
@@ -78,16 +83,61 @@ def stretches(texts: Texts, length: int = LENGTH) -> dict[str, np.ndarray]:
             "reach": place - start, "anchor": hashes[place].astype(np.int64), "content": content.astype(np.int64)}
 
 
-def _found(length: int):
+def _anchors(length: int):
+    """For batches of (id, text): the anchor of each stretch."""
+    def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in blocks(from_arrow(batch.column(1))):
+                yield pa.RecordBatch.from_arrays([pa.array(stretches(block, length)["anchor"])], names=["anchor"])
+
+    return anchors
+
+
+def _bits(anchors: np.ndarray) -> np.ndarray:
+    """The place of each anchor in the bitmap."""
+    return (mix(anchors.astype(np.uint64)) >> np.uint64(64 - BITMAP_BITS)).astype(np.int64)
+
+
+def _repeated_anchors(docs: DataFrame, length: int) -> np.ndarray:
+    """A bitmap with the places of all anchors that occur more than once. Each task makes a part of its own."""
+    def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = _bits(batch.column(0).to_numpy())
+            yield pa.RecordBatch.from_arrays([pa.array(at >> BITMAP_PART), pa.array(at)], names=["part", "place"])
+
+    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts: dict[int, np.ndarray] = {}
+        for batch in batches:
+            part, at = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for k in np.unique(part).tolist():
+                parts.setdefault(k, np.zeros(1 << BITMAP_PART, bool))[at[part == k] - (k << BITMAP_PART)] = True
+        rows = [pa.array([*parts], pa.int64()), pa.array([np.packbits(p).tobytes() for p in parts.values()], pa.binary())]
+        yield pa.RecordBatch.from_arrays(rows, names=["part", "bits"])
+
+    found = docs.mapInArrow(_anchors(length), "anchor bigint").groupBy("anchor").agg(F.count("*").alias("n"))
+    noted = found.where("n > 1").select("anchor").mapInArrow(places, "part bigint, place bigint").distinct()
+    bitmap = np.zeros((1 << BITMAP_BITS) // 8, np.uint8)
+    for row in noted.repartition("part").mapInArrow(filled, "part bigint, bits binary").toLocalIterator():
+        start = row.part << (BITMAP_PART - 3)
+        bitmap[start:start + (1 << (BITMAP_PART - 3))] = np.frombuffer(row.bits, np.uint8)
+    return bitmap
+
+
+def _found(length: int, noted: Broadcast):
+    """For batches of (id, text): the stretches whose anchor is noted in the bitmap."""
     names = ["start", "windows", "reach", "anchor", "content"]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bitmap = noted.value
         for batch in batches:
             done = 0
             for block in blocks(from_arrow(batch.column(1))):
                 own = stretches(block, length)
-                columns = [pa.array(own[c], pa.int32() if c in names[:3] else pa.int64()) for c in names]
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(own["owner"] + done)), *columns], names=["id", *names])
+                place = _bits(own["anchor"])
+                likely = np.flatnonzero(bitmap[place >> 3] & (128 >> (place & 7)))
+                columns = [pa.array(own[c][likely], pa.int32() if c in names[:3] else pa.int64()) for c in names]
+                ids = batch.column(0).take(pa.array(own["owner"][likely] + done))
+                yield pa.RecordBatch.from_arrays([ids, *columns], names=["id", *names])
                 done += len(block)
 
     return found
@@ -180,9 +230,9 @@ def _compared(length: int):
 
 def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(id, first, end) in bytes of spans that cover every repeated window of ``docs`` (id, text); they may overlap."""
-    found = docs.mapInArrow(_found(length), "id bigint, start int, windows int, reach int, anchor bigint, content bigint")
-    shared = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    likely = found.join(shared, "anchor")
+    noted = docs.sparkSession.sparkContext.broadcast(_repeated_anchors(docs, length))
+    likely = materialized(docs.mapInArrow(
+        _found(length, noted), "id bigint, start int, windows int, reach int, anchor bigint, content bigint"))
     contents = likely.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "start", "windows", "reach")))
     whole = (likely.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
@@ -208,9 +258,9 @@ def merged_spans(spans: list[tuple[int, int]], size: int) -> list[tuple[int, int
 
 def remove_repeated_text(docs: DataFrame, length: int = LENGTH, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """For each document its id, ``n_bytes``, ``n_removed`` bytes in ``n_spans`` runs, and the ``kept`` bytes."""
-    own = F.coalesce(F.col(id_column).cast("bigint"), F.xxhash64(text_column))
-    docs = docs.select(F.col(id_column).alias("key"), own.alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
-    spans = repeated_spans(docs.select("id", "text"), length).groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    docs = docs.select(F.col(id_column).alias("id"), F.coalesce(text_column, F.lit("")).alias("text"))
+    known = docs.where(F.col("id").isNotNull())  # both joins read this, shuffled once
+    spans = repeated_spans(known, length).groupBy("id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
     kind = pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()), ("kept", pa.binary())])
 
     @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
@@ -223,8 +273,10 @@ def remove_repeated_text(docs: DataFrame, length: int = LENGTH, id_column: str =
             out.append({"n_removed": len(data) - len(kept), "n_spans": len(away), "kept": kept})
         return pa.array(out, kind)
 
-    result = docs.join(spans, "id", "left").select("key", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans").alias("cut"))
-    return result.select(F.col("key").alias(id_column), "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
+    none = F.lit(None).cast("array<struct<first:int,end:int>>")
+    rows = known.join(spans, "id", "left").unionByName(docs.where(F.col("id").isNull()).withColumn("spans", none))
+    result = rows.select("id", F.octet_length("text").cast("bigint").alias("n_bytes"), cut("text", "spans").alias("cut"))
+    return result.select(F.col("id").alias(id_column), "n_bytes", "cut.n_removed", "cut.n_spans", "cut.kept")
 
 
 def run_repeated_text(spark: SparkSession, folder: str) -> DataFrame:
