@@ -9,7 +9,7 @@ from reviewgate.operators import replies_sql as RS
 from reviewgate.operators import training_reports as TR
 from reviewgate.operators import training_reports_sql as TS
 
-from conftest import assert_same_rows
+from conftest import assert_same_rows, data_dir
 
 CASES = [
     (RP.run_reply_ingest, RS.REPLY_INGEST_SQL),
@@ -38,3 +38,11 @@ def test_matches_sql(spark, small_root, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_matches_sql_on_odd_rows(spark, odd_root, query, sql):
     assert_same_rows(query(spark, odd_root), odd_root, sql)
+
+
+@pytest.mark.parametrize("query,sql", [(TR.run_impurity_importance, TS.IMPURITY_IMPORTANCE_SQL),
+                                       (TR.run_weight_importance, TS.WEIGHT_IMPORTANCE_SQL)])
+def test_rare_parameter_kinds_match_sql_on_a_larger_table(spark, query, sql):
+    root = data_dir("sf0.1")
+    assert query(spark, root).count() > 0
+    assert_same_rows(query(spark, root), root, sql)
