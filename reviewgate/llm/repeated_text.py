@@ -43,6 +43,8 @@ PART = 16
 #: Texts are merged in lots of about so many bytes, from shards of a quarter of that.
 LOT_BYTES = 64_000
 _PLACE = np.uint64((1 << 28) - 1)
+#: A stretch that makes up more than one in so many is looked up in each task instead of being gathered in one.
+MOST_COMMON = 1_000
 #: The bitmap of repeated anchors has 2**27 bits (16 MB), made in parts of 2**20.
 BITMAP_BITS, BITMAP_PART = 27, 20
 
@@ -235,7 +237,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         _found(length, noted), "id bigint, start int, windows int, reach int, anchor bigint, content bigint"))
     contents = likely.groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("id", "start", "windows", "reach")))
-    whole = (likely.join(contents.where("copies > 1").select("anchor", "content"), ["anchor", "content"])
+    equal = contents.where("copies > 1").select("anchor", "content", "copies")
+    common = F.col("copies") * MOST_COMMON > likely.count()  # so there are fewer than MOST_COMMON of them
+    marked = likely.join(F.broadcast(equal.where(common)), ["anchor", "content"], "left")
+    rest = marked.where(F.col("copies").isNull()).drop("copies").join(equal.where(~common), ["anchor", "content"])
+    whole = (marked.where(F.col("copies").isNotNull()).unionByName(rest)
              .select("id", F.col("start").alias("first"), (F.col("start") + F.col("windows") + F.lit(length - 1)).alias("end")))
     differing = contents.withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
     text = F.col("text").cast("binary").substr(F.col("start") + 1, F.col("windows") + F.lit(length - 1))
