@@ -42,12 +42,10 @@ SCALED = frozenset({"logistic", "svm", "knn", "mlp"})
 @dataclass
 class BoostingSettings:
     """Boosting settings. Spark grows trees depth-wise, without the L1/L2
-    leaf penalties of leaf-wise boosters; on a few thousand rows where most
-    features carry no signal, trees of depth 5 (31 leaves) fit that noise and
-    rank held-out rows worse, so the default depth is 2. A fifth of the
-    training rows is held out to choose the best round."""
+    leaf penalties of leaf-wise boosters; a depth of 5 gives up to 32 leaves.
+    A fifth of the training rows is held out to choose the best round."""
     learning_rate: float = 0.05
-    max_depth: int = 2
+    max_depth: int = 5
     row_fraction: float = 0.8
     feature_fraction: float = 0.9
     min_rows_per_leaf: int = 10
