@@ -48,18 +48,14 @@ def with_incremental_label(mr: DataFrame, skip_labeled: bool = True) -> DataFram
     null reason and method 'kept'. Without it every row is relabelled.
     Applying it to its own output changes no label.
     """
-    cascade = R.cascade()
-    method = F.when(cascade["rule"] == R.SCORE_RULE, F.lit("score")).otherwise(F.lit("rule"))
-    if not skip_labeled:
-        return mr.withColumns({
-            "label": cascade["label"], "reason": cascade["reason"], "method": method,
-        })
-    pending = F.col(LABEL) == PENDING
-    return mr.withColumns({
-        "label": F.when(pending, cascade["label"]).otherwise(F.col(LABEL)),
-        "reason": F.when(pending, cascade["reason"]),
+    label, reason, rule = (F.col(f"{CASCADE}.{part}") for part in ("label", "reason", "rule"))
+    method = F.when(rule == R.SCORE_RULE, F.lit("score")).otherwise(F.lit("rule"))
+    pending = (F.col(LABEL) == PENDING) if skip_labeled else F.lit(True)
+    return with_cascade(mr).withColumns({
+        "label": F.when(pending, label).otherwise(F.col(LABEL)),
+        "reason": F.when(pending, reason),
         "method": F.when(pending, method).otherwise(F.lit("kept")),
-    })
+    }).drop(CASCADE)
 
 
 def incremental_label(mr: DataFrame, skip_labeled: bool = True) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewgate.config import DOUBLE_FEATURES, FEATURES, LABEL, MR_SCHEMA
+from reviewgate.session import materialized
 from reviewgate.sources.tables import distinct_deliveries, read_distinct, table_path
 
 # Features that must lie in 0..1, and in 0..100.
@@ -73,7 +74,7 @@ def run_validation_job(spark: SparkSession, source: str, clean_path: str, quaran
     Returns row_id, valid, problems of the written rows."""
     raw = spark.read.parquet(source)
     check_schema(raw)
-    checked = validate_deliveries(distinct_deliveries(raw.select(*MR_SCHEMA.fieldNames()), "row_id"))
+    checked = materialized(validate_deliveries(distinct_deliveries(raw.select(*MR_SCHEMA.fieldNames()), "row_id")))
     checked.where("valid").drop("valid", "problems").write.mode("overwrite").parquet(clean_path)
     checked.where(~F.col("valid")).drop("valid").write.mode("overwrite").parquet(quarantine_path)
     clean = spark.read.parquet(clean_path).select("row_id", F.lit(True).alias("valid"),
