@@ -13,7 +13,8 @@ row from each task.
 
 Single lines are never removed on their own, nor are blank ones counted. Null
 and empty texts stay as they are. Of repeated rows with one doc_id, each
-keeps the chunks that this document keeps; a null doc_id comes after all others.
+keeps the chunks that this document keeps. Documents without a doc_id count as
+one that comes after all others.
 """
 
 from __future__ import annotations
