@@ -5,7 +5,6 @@ and an upserted table holding the newest version of each MR.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession

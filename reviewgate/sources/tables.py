@@ -10,7 +10,6 @@ row per delivery key.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewgate.config import FEATURES, SCHEMAS
 

@@ -30,7 +30,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewgate.config import LABEL, SCHEMAS, THRESHOLD
+from reviewgate.config import SCHEMAS, THRESHOLD
 from reviewgate.functions import rules as R
 from reviewgate.functions.columns import decision
 from reviewgate.operators.replies import llm_outcome_counts, parsed_replies

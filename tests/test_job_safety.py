@@ -107,3 +107,22 @@ def test_neighbour_search_memory_does_not_grow_with_training_rows():
     for q in range(0, len(queries), 50):
         distance = np.sqrt(((train - queries[q]) ** 2).sum(1))
         assert found[found.query_row_id == q].train_row_id.tolist() == np.lexsort((np.arange(len(train)), distance))[:5].tolist()
+
+
+def test_walk_forward_models_see_no_later_month(spark):
+    """Made-up rows in four months; the first lacks a class, and in a second
+    run the last month has other labels."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(400):
+        x = float(rng.normal())
+        month = i // 100
+        rows.append((i, int(x + rng.normal() / 2 > 0) if month else 1, x, f"2024-0{month + 1}-01"))
+    changed = [(i, 1 - y if m == "2024-04-01" else y, x, m) for i, y, x, m in rows]
+    results = []
+    for data in (rows, changed):
+        eligible = spark.createDataFrame(data, "row_id bigint, label int, x double, month string").withColumn("month", F.to_date("month"))
+        found = training.walk_forward(eligible, ["x"], new_work_dir(spark, "walk_forward_test")).orderBy("month").collect()
+        results.append([(str(r.month), r.train_rows, r.test_rows, r.accuracy, r.auc) for r in found])
+    assert [r[:3] for r in results[0]] == [("2024-03-01", 200, 100), ("2024-04-01", 300, 100)]
+    assert results[0][0] == results[1][0] and results[0][1][4] > 0.8 > 0.2 > results[1][1][4]
