@@ -42,9 +42,10 @@ SCALED = frozenset({"logistic", "svm", "knn", "mlp"})
 @dataclass
 class BoostingSettings:
     """Boosting settings. Spark grows trees depth-wise, without the L1/L2
-    leaf penalties of leaf-wise boosters. Trees of depth 5 (up to 32 leaves)
-    suit tables with ten thousand training rows; on a thousand they fit noise and
-    need many more rounds to settle, so the default depth is 2. A fifth of the training rows is held out to choose the best round."""
+    leaf penalties of leaf-wise boosters. On a thousand training rows trees of
+    depth 5 (up to 32 leaves) rank unseen rows worse than those of depth 2,
+    the default; larger tables bear them. A fifth of the training rows is
+    held out to choose the best round."""
     learning_rate: float = 0.05
     max_depth: int = 2
     row_fraction: float = 0.8
