@@ -1,130 +1,100 @@
-"""Line de-duplication by content-defined chunks of lines.
-
-A rolling hash over the last two lines decides where a chunk ends, so a
-passage that stands in several documents is cut the same way in each,
-whatever comes before it. A chunk of two or more lines with words that occurs
-more than once in the corpus stays where it occurs first (in the document with the smallest doc_id)
-and is removed everywhere else.
-
-Chunks are counted by their bytes, not only by a digest: if different chunks
-ever share a digest, they all stay. Equal chunks meet within each task
-before they are shuffled, so a passage in a third of all documents sends one
-row from each task.
-
-Single lines are never removed on their own, nor are blank ones counted. Null
-and empty texts stay as they are. Of repeated rows with one doc_id, each
-keeps the chunks that this document keeps. Documents without a doc_id count as
-one that comes after all others.
+"""Line de-duplication by overlapping pairs of lines.
+
+A passage is a run of two or more lines with words, or a single line of 50 words
+or more. Every pair of neighbouring lines is looked up in all other documents, so a
+passage is found wherever it starts and ends, and whatever stands around it. It stays
+where it occurs first (in the document with the smallest doc_id) and is removed
+everywhere else, so nothing is left of a later copy of a whole document with several lines.
+
+Pairs are told by 128-bit digests. Equal ones meet within each task before they are
+shuffled, so a passage in a third of all documents sends one row from each task.
+
+Shorter lines are never removed on their own. Blank lines are not counted, and
+go only with the lines on both sides of them. Null and empty texts stay as they are. Of
+repeated rows with one doc_id, each keeps the passages that this document keeps. Documents
+without a doc_id count as one that comes after all others.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewgate.llm.tables import read
-from reviewgate.llm.text_arrays import Texts, blocks, from_arrow, mix, span_hashes, words
 from reviewgate.session import materialized
 
-#: A chunk ends after about one line in so many.
-LINES_A_CHUNK = 3
-MIN_LINES = 2
+#: A line with so many words is a passage of its own.
+LONG_LINE = 50
 _LAST_ID = 2**63 - 1
 
 
-def line_chunks(texts: Texts, every: int = LINES_A_CHUNK) -> tuple[np.ndarray, ...]:
-    """Start and end byte (without the last line end), text number, number of lines with words and digest of each chunk."""
-    breaks = np.flatnonzero(texts.data == 0x0A)
-    begins = np.sort(np.concatenate((texts.offsets[:-1], breaks + 1)))
-    ends = np.sort(np.concatenate((texts.offsets[1:], breaks)))
-    closing = np.searchsorted(ends, texts.offsets[1:], side="right") - 1  # the last line of each text
-    owner = np.searchsorted(closing, np.arange(len(begins)))
-    # Empty texts share their offsets with their neighbours, but each has one line of its own.
-    lines = span_hashes(texts.data, begins, ends)
-    before = np.concatenate(([np.uint64(0)], lines[:-1]))
-    before[1:][owner[1:] != owner[:-1]] = 0
-    last = mix(lines + mix(before)) % np.uint64(every) == 0
-    last[closing] = True
-    to = np.flatnonzero(last)
-    start = np.concatenate(([0], to[:-1] + 1))
-    full = np.searchsorted(words(texts)[0], np.stack((begins, ends)))
-    counted = np.concatenate(([0], np.cumsum(full[1] > full[0])))
-    chunk_begins, chunk_ends = begins[start], ends[to]
-    digests = span_hashes(texts.data, chunk_begins, chunk_ends).astype(np.int64)
-    return chunk_begins, chunk_ends, owner[to], counted[to + 1] - counted[start], digests
-
-
-def _chunks(with_text: bool):
-    """For batches of (id, text): id, digest and, if asked for, text of each chunk of several lines."""
-    def chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            done = 0
-            for block in blocks(from_arrow(batch.column(1))):
-                begins, ends, owner, lines, digests = line_chunks(block)
-                long = np.flatnonzero(lines >= MIN_LINES)
-                columns = [batch.column(0).take(pa.array(owner[long] + done)), pa.array(digests[long])]
-                if with_text:
-                    data = block.data.tobytes()
-                    columns.append(pa.array([data[a:b] for a, b in zip(begins[long], ends[long])], pa.binary()))
-                yield pa.RecordBatch.from_arrays(columns, names=["id", "digest", "chunk"][:len(columns)])
-                done += len(block)
-
-    return chunks
-
-
-def _without(text: bytes, drop: set[int], once: set[int]) -> tuple[bytes, int]:
-    """The text without the chunks in ``drop``, and without all but the first of each in ``once``; the lines removed."""
-    begins, ends, _, lines, digests = line_chunks(Texts(np.frombuffer(text, np.uint8), np.array([0, len(text)])))
-    kept, removed, seen = [], 0, set()
-    for a, b, n, digest in zip(begins, ends, lines, digests.tolist()):
-        if n >= MIN_LINES and (digest in drop or digest in seen):
-            removed += text.count(b"\n", a, b) + 1
-        else:
-            kept.append(text[a:b])
-            if digest in once:
-                seen.add(digest)
-    return b"\n".join(kept), removed
+def passages(lines: list[bytes]) -> Iterator[tuple[int, int, bytes]]:
+    """First and last line and digest of each pair of neighbouring lines with words, and of each long line."""
+    before = None
+    for k, line in enumerate(lines):
+        if not line or line.isspace():
+            continue
+        if before is not None:
+            yield before, k, blake2b(lines[before] + b"\n" + line, digest_size=16).digest()
+        if len(line) >= 2 * LONG_LINE - 1 and len(line.split(None, LONG_LINE - 1)) == LONG_LINE:
+            yield k, k, blake2b(line, digest_size=16).digest()
+        before = k
+
+
+def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of (id, text): id and digest of each different passage of a text."""
+    for batch in batches:
+        owners, digests = [], []
+        for k, text in enumerate(batch.column(1)):
+            if text.is_valid:
+                found = {digest for _, _, digest in passages(text.as_py().encode().split(b"\n"))}
+                owners += [k] * len(found)
+                digests += found
+        yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(owners, pa.int64())), pa.array(digests, pa.binary())],
+                                         names=["id", "digest"])
+
+
+def without_repeats(text: str, drop: set[bytes]) -> tuple[str, int]:
+    """The text without the passages in ``drop`` and without those it had before; the number of lines removed."""
+    lines = text.encode().split(b"\n")
+    away, ends = set(), {}
+    for first, last, digest in passages(lines):
+        if digest in drop or ends.setdefault(digest, last) < first:
+            away.update(range(first, last + 1))
+    return (b"\n".join(line for k, line in enumerate(lines) if k not in away).decode() if away else text), len(away)
 
 
 def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                           removed_column: str | None = None) -> DataFrame:
-    """``docs`` with repeated chunks of lines removed from the text, all other columns as they are.
+    """``docs`` with repeated passages removed from the text, all other columns as they are.
 
     ``removed_column`` names a column to add with the number of lines removed.
     """
     keyed = docs.select(F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("id"), F.col(text_column).alias("text"))
-    texts = keyed.mapInArrow(_chunks(True), "id bigint, digest bigint, chunk binary")
-    equal = texts.groupBy("digest", "chunk").agg(F.count("*").alias("n"), F.min("id").alias("keeper"))
-    repeated = (equal.groupBy("digest").agg(F.count("*").alias("different"), F.max("n").alias("n"), F.min("keeper").alias("keeper"))
-                .where((F.col("different") == 1) & (F.col("n") > 1)).select("digest", "keeper"))
-    places = keyed.mapInArrow(_chunks(False), "id bigint, digest bigint").distinct()
-    marks = materialized(places.join(repeated, "digest").groupBy("id").agg(
-        F.collect_list(F.when(F.col("id") != F.col("keeper"), F.col("digest"))).alias("drop"),
-        F.collect_list(F.when(F.col("id") == F.col("keeper"), F.col("digest"))).alias("once")))
+    places = keyed.mapInArrow(_digests, "id bigint, digest binary")
+    repeated = (places.groupBy("digest").agg(F.min("id").alias("keeper"), F.max("id").alias("latest"))
+                .where("latest > keeper").select("digest", "keeper"))
+    marks = materialized(places.join(repeated, "digest").where("id > keeper").groupBy("id").agg(F.collect_set("digest").alias("drop")))
 
     @F.arrow_udf("struct<text:string,lines:bigint>")
-    def cleaned(column: pa.Array, drop: pa.Array, once: pa.Array) -> pa.Array:
+    def cleaned(column: pa.Array, drop: pa.Array) -> pa.Array:
         out = []
-        for text, away, first in zip(column, drop, once):
-            away, first = away.as_py(), first.as_py()
-            if text.is_valid and (away or first):
-                found, lines = _without(text.as_py().encode(), set(away), set(first))
-                out.append({"text": found.decode(), "lines": lines})
-            else:
-                out.append({"text": text.as_py(), "lines": 0})
+        for text, away in zip(column, drop):
+            found, lines = without_repeats(text.as_py(), set(away.as_py() or ())) if text.is_valid else (None, 0)
+            out.append({"text": found, "lines": lines})
         return pa.array(out, pa.struct([("text", pa.string()), ("lines", pa.int64())]))
 
     rows = docs.select(F.struct("*").alias("row"), F.coalesce(F.col(id_column).cast("bigint"), F.lit(_LAST_ID)).alias("id"))
-    joined = rows.join(marks, "id", "left").select("row", cleaned(F.col("row")[text_column], "drop", "once").alias("clean"))
+    joined = rows.join(marks, "id", "left").select("row", cleaned(F.col("row")[text_column], "drop").alias("clean"))
     columns = [F.col("clean.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
     return joined.select(*columns, *([F.col("clean.lines").alias(removed_column)] if removed_column else []))
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the multi-line passages that it repeats from earlier ones."""
+    """Every document without the passages that it repeats from earlier ones."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, removed_column="n_removed_lines")

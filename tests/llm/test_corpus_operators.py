@@ -126,6 +126,16 @@ def test_line_dedup_keeps_one_copy_and_clean_documents(spark, corpus):
     assert sum(r.removed for r in rows) > 50
 
 
+def test_line_dedup_finds_short_passages_and_long_lines_inside_other_text(spark):
+    long, pair = " ".join(f"w{k}" for k in range(50)), "two short\n\nlines"
+    texts = [f"a {i}\n{part}\nb {i}" for part in (pair, long) for i in range(30)] + ["one\nb 7", "x\nx\ny z\nx\nx"]
+    rows = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), removed_column="n")
+    got = {r.doc_id: (r.text, r.n) for r in rows.collect()}
+    assert got[0] == (texts[0], 0) and got[30] == (texts[30], 0)
+    assert all(got[i] == (f"a {i % 30}\nb {i % 30}", 3 if i < 30 else 1) for i in range(60) if i % 30)
+    assert got[60] == (texts[60], 0) and got[61] == ("x\nx\ny z", 2)
+
+
 def test_packing_is_lossless(spark, corpus):
     capacities = (16, 64, 128)
     rows = packing.pack(corpus, capacities).collect()
