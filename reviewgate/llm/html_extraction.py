@@ -9,7 +9,8 @@ every page is part of the template, and its branch is cut from each page.
 
 Elements that say what they are need no statistics: menus, footers, side
 bars, forms, scripts, adverts, notices and reader comments go by tag, role or
-class name, and if a page marks its article, only text inside it stays.
+class name, and if a page marks its article, only text inside it stays. A class name
+says nothing about an element that holds the article.
 
 What is left is joined in page order, one line for each block. Character
 references are decoded and white space within a block becomes one space.
@@ -47,11 +48,15 @@ INLINE = frozenset(
 RAW = frozenset("script style title textarea noscript template iframe noembed noframes xmp".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu svg canvas object audio video head".split())
 ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu menubar".split())
-#: Words of class names and ids that mark what isn't the article.
+#: Class names and ids of these words mark what isn't the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent gdpr notice popup modal "
     "sidebar related recommended share sharing social comment comments disqus respond newsletter subscribe signup "
     "login menu nav navbar navigation breadcrumb breadcrumbs pagination footer masthead widget toolbar".split())
+#: They may stand beside these in a name; with any other word (``has-sidebar``, ``content-sidebar-wrap``) it tells of something else.
+PLACE_WORDS = frozenset(
+    "area bar block bottom box buttons form global inner item items left link links list main page post posts primary right "
+    "secondary section site top".split())
 #: An open element of the left kind ends where one of the right kinds begins.
 _ITEMS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -76,23 +81,36 @@ class _Open(NamedTuple):
     node: str
     aside: bool
     article: bool
+    named: tuple[int, ...] = ()  # the elements around it, and itself, that are asides by name only
 
 
-def _opened(tag: str, attributes: str, parent: _Open) -> _Open:
+def _names_aside(name: str) -> bool:
+    words = {w.lower() for w in _WORD.findall(name)}
+    return not words.isdisjoint(ASIDE_WORDS) and words <= ASIDE_WORDS | PLACE_WORDS
+
+
+def _around_articles(marked: set[tuple[int, ...]]) -> set[int]:
+    """The elements named as asides that hold an article, given those around each article. An article in more of them
+    than another one, such as a reader's comment, doesn't count."""
+    return {k for names in marked if not any({*other} < {*names} for other in marked) for k in names}
+
+
+def _opened(tag: str, attributes: str, parent: _Open, number: int) -> _Open:
     names = {k.lower(): (v or "").strip("\"'") for k, v in _NAMED.findall(attributes)} if attributes.strip() else {}
-    words = {w.lower() for w in _WORD.findall(f"{names.get('class', '')} {names.get('id', '')}")}
     aside = (parent.aside or tag in ASIDE or (tag == "header" and not parent.article) or "hidden" in names
-             or names.get("role", "").lower() in ASIDE_ROLES or "display:none" in names.get("style", "").replace(" ", "").lower()
-             or (tag not in ("html", "body", "article", "main") and not words.isdisjoint(ASIDE_WORDS)))
+             or names.get("role", "").lower() in ASIDE_ROLES or "display:none" in names.get("style", "").replace(" ", "").lower())
+    named = tag not in ("html", "body", "article", "main") and any(
+        _names_aside(name) for name in f"{names.get('class', '')} {names.get('id', '')}".split())
     article = parent.article or tag in ("article", "main") or names.get("role") == "main" or names.get("itemprop") == "articleBody"
     style = ".".join([tag, *sorted(names.get("class", "").lower().split())])
-    return _Open(tag, f"{parent.node}/{style}", aside, article)
+    return _Open(tag, f"{parent.node}/{style}", aside, article, (*parent.named, number) if named else parent.named)
 
 
 def page_blocks(html: str | None) -> list[Block]:
     """The blocks of text of a page, in its order."""
     html = html or ""
-    found: list[Block] = []
+    found: list[tuple[Block, tuple[int, ...]]] = []
+    marked: dict[str, set[tuple[int, ...]]] = {"article": set(), "main": set()}
     stack = [_Open("", "", False, False)]
     parts: list[str] = []
     at = 0
@@ -100,7 +118,7 @@ def page_blocks(html: str | None) -> list[Block]:
     def flush() -> None:
         if parts:
             if text := " ".join(unescape("".join(parts)).split()):
-                found.append(Block(stack[-1].node, text, stack[-1].aside, stack[-1].article))
+                found.append((Block(stack[-1].node, text, stack[-1].aside, stack[-1].article), stack[-1].named))
             parts.clear()
 
     def close(tags: set[str], until: frozenset[str] = frozenset()) -> None:
@@ -135,10 +153,13 @@ def page_blocks(html: str | None) -> list[Block]:
             if name in _ITEMS:
                 close(_ITEMS[name], _LISTS)
             if name not in VOID:
-                stack.append(_opened(name, tag[3], stack[-1]))
+                stack.append(_opened(name, tag[3], stack[-1], at))
+                if stack[-1].article and not stack[-1].aside and (name in marked or not stack[-2].article):
+                    marked["main" if name == "main" else "article"].add(stack[-1].named)
     parts.append(html[at:])
     flush()
-    return found
+    holders = _around_articles(marked["article"]) | _around_articles(marked["main"])
+    return [block._replace(aside=block.aside or not holders.issuperset(named)) for block, named in found]
 
 
 def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:

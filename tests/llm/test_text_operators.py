@@ -133,6 +133,10 @@ PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{}</style></head><b
     (None, ""), ("", ""), ("just text", "just text"), (PAGE, "A & B\nOne bold word more\nTwo <x>\ni\nii"),
     ("<body><p>a<p>b<div class=sidebar>c</div>", "a\nb"), ("<article>cut of<p>here <a href='x", "cut of\nhere"), ("<!-- open", ""),
     ("a < b <!-- c --> d", "a < b d"),
+    ("<div class=content-sidebar-wrap><p>a</p><div class='left-sidebar'>b</div></div>", "a"),
+    ("<div id=page class=has-sidebar><main><p>a</main></div>", "a"),
+    ("<div class=widget><article><p>a</p><div class=share>b</div></article><div id=comments><article>c</article></div></div>", "a"),
+    ("<main><div class=widget><article>a</article></div></main>", "a"),
 ])
 def test_main_text_of_odd_pages(html, text):
     assert html_extraction.main_text(html) == text
