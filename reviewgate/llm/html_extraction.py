@@ -5,7 +5,9 @@ into one style tree, whose nodes are the paths of tag and class names from the
 body down. For each node with text, two entropies tell how much it matters:
 how much its layout differs between pages (the tags of its text blocks), and how
 little of its content recurs on other pages. A node that looks and reads the same on nearly
-every page is part of the template, and its branch is cut from each page.
+every page is part of the template, and is cut from each page. Pages of a host with the same
+text count once, so copies of an article don't make it a template. Text in a marked article is never
+cut, nor is a heading of text that stays.
 
 Elements that say what they are need no statistics: menus, footers, side
 bars, forms, scripts, adverts, notices and reader comments go by tag, role or
@@ -24,6 +26,7 @@ from __future__ import annotations
 import re
 import zlib
 from collections.abc import Iterator
+from hashlib import blake2b
 from html import unescape
 from typing import NamedTuple
 
@@ -44,6 +47,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span "
     "strike strong sub sup time tt u var br wbr img".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements whose content is not markup: it ends at their end tag only.
 RAW = frozenset("script style title textarea noscript template iframe noembed noframes xmp".split())
 ASIDE = frozenset("nav footer aside form button select dialog menu svg canvas object audio video head".split())
@@ -167,7 +171,16 @@ def main_text(html: str | None, template: frozenset[str] = frozenset()) -> str:
     blocks = [b for b in page_blocks(html) if not b.aside]
     if any(b.article for b in blocks):
         blocks = [b for b in blocks if b.article]
-    return "\n".join(b.text for b in blocks if b.node not in template)
+    kept: list[str] = []
+    after = ""  # the node of the next block, if that stays
+    for block in reversed(blocks):
+        parent, _, tag = block.node.rpartition("/")
+        heads = tag.split(".")[0] in HEADINGS and after.startswith(f"{parent}/")
+        after = ""
+        if block.article or heads or block.node not in template:
+            kept.append(block.text)
+            after = block.node
+    return "\n".join(reversed(kept))
 
 
 def host(url: Column | str) -> Column:
@@ -177,29 +190,36 @@ def host(url: Column | str) -> Column:
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """For each host and node with text: the pages that have it and its importance, 0 to 1.
+    """For each host and node with text outside marked articles: the different pages that have it and its importance, 0 to 1.
 
-    ``pages`` has ``host`` and ``html``. Each page sends one row for the layout of a node
-    and one for each different block in it; equal rows are counted within each task first.
+    ``pages`` has ``host`` and ``html``. Each page sends one row with a digest of its text, by which
+    copies are left out, and the digests of the blocks in each node.
     """
+    kind = pa.list_(pa.struct([("node", pa.string()), ("texts", pa.list_(pa.int64()))]))
+
     def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows: list[tuple] = []
             for site, html in zip(batch.column(0).to_pylist(), batch.column(1)):
                 nodes: dict[str, list[int]] = {}
-                for block in page_blocks(html.as_py()):
-                    if not block.aside:
+                blocks = [b for b in page_blocks(html.as_py()) if not b.aside]
+                for block in blocks:
+                    if not block.article:
                         nodes.setdefault(block.node, []).append(zlib.crc32(block.text.encode()))
-                for node, texts in nodes.items():
-                    rows.append((site, node, True, len(texts)))
-                    rows += [(site, node, False, text) for text in {*texts}]
-            columns = [*zip(*rows)] or [()] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.string(), pa.bool_(), pa.int64()))],
-                                             names=["host", "node", "layout", "value"])
-
-    seen = (pages.where(F.col("host").isNotNull()).select("host", "html")
-            .mapInArrow(parts, "host string, node string, layout boolean, value bigint")
-            .groupBy("host", "node", "layout", "value").agg(F.count("*").alias("n")))
+                if nodes:
+                    page = blake2b("\n".join(b.text for b in blocks).encode(), digest_size=16).digest()
+                    rows.append((site, page, [{"node": k, "texts": v} for k, v in nodes.items()]))
+            columns = [*zip(*rows)] or [()] * 3
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.string(), pa.binary(), kind))],
+                                             names=["host", "page", "nodes"])
+
+    different = (pages.where(F.col("host").isNotNull()).select("host", "html")
+                 .mapInArrow(parts, "host string, page binary, nodes array<struct<node:string,texts:array<bigint>>>")
+                 .groupBy("host", "page").agg(F.first("nodes").alias("nodes")))
+    nodes = different.select("host", F.inline("nodes"))
+    values = F.concat(F.array(F.struct(F.lit(True).alias("layout"), F.size("texts").cast("bigint").alias("value"))),
+                      F.transform(F.array_distinct("texts"), lambda t: F.struct(F.lit(False).alias("layout"), t.alias("value"))))
+    seen = nodes.select("host", "node", F.inline(values)).groupBy("host", "node", "layout", "value").agg(F.count("*").alias("n"))
     layout, n = F.col("layout"), F.col("n")
     sums = seen.groupBy("host", "node").agg(
         F.sum(F.when(layout, n)).alias("pages"), F.sum(F.when(layout, n * F.ln(n))).alias("alike"),

@@ -150,3 +150,16 @@ def test_style_tree_cuts_what_all_pages_of_a_site_repeat(spark):
         spark.createDataFrame(pages, "page_id bigint, url string, html string").selectExpr("*", "url AS host", "1 AS text")).collect()}
     assert all(rows[i][0] == f"Own text {i}\nAlso {i * i}" for i in range(20))
     assert rows[20] == rows[21] == ("Same on all", 11) and rows[22] == ("", 0)
+
+
+def test_style_tree_keeps_articles_that_a_site_repeats(spark):
+    copies = [(i, f"https://mirror.example/{i}", f"<div class=x>Menu</div><p>Article {i % 3}</p>") for i in range(60)]
+    marked = [(i, f"https://news.example/{i}", f"<div>Menu</div><article><h2>Background</h2><p>Same</p></article><div>{i}</div>")
+              for i in range(60, 80)]
+    headed = [(i, f"https://blog.example/{i}", f"<div><h2>Menu</h2><p class=m>Same</p></div><div class=t><h2>Background</h2><p>Own {i}</p></div>")
+              for i in range(80, 100)]
+    rows = {r.page_id: r.text for r in html_extraction.extract(
+        spark.createDataFrame(copies + marked + headed, "page_id bigint, url string, html string")).collect()}
+    assert all(rows[i] == f"Menu\nArticle {i % 3}" for i in range(60))
+    assert all(rows[i] == "Background\nSame" for i in range(60, 80))
+    assert all(rows[i] == f"Background\nOwn {i}" for i in range(80, 100))
