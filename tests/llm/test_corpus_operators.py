@@ -194,6 +194,13 @@ def test_quality_models_without_labels_decide_by_limits_alone(spark):
     assert {r.s for r in scored.collect()} == {0.5}
 
 
+def test_pipeline_leaves_nothing_of_later_copies(spark):
+    rng = random.Random(3)
+    texts = ["\n".join(f"{i} " + " ".join(rng.choices("abcdefgh", k=rng.randint(1, 70))) for _ in range(i + 2)) + "\n\n" for i in range(20)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts + texts)], DOCS)
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()} == {*enumerate(texts)}
+
+
 def test_pipeline_stages_keep_the_columns_and_end_in_sequences(spark, tiny_root):
     docs = spark.read.parquet(f"{tiny_root}/documents.parquet")
     columns = docs.columns
