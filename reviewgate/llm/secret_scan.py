@@ -1,4 +1,4 @@
-"""Secret scan: credentials by pattern, and encoded keys confirmed by their structure.
+r"""Secret scan: credentials by pattern, and encoded keys confirmed by their structure.
 
 Three patterns report by form alone: assignments to names such as
 ``password`` or ``api_key``, access key ids, and long runs of hex digits.
@@ -6,7 +6,8 @@ Further candidates are decoded first and reported only if the bytes parse:
 
 * ``signed_token``: three base64url parts joined by dots, of which the first
   is a JSON object that names a signature algorithm and the second a JSON object;
-* ``private_key``: base64 text, wrapped over lines or not, or hex digits that
+* ``private_key``: base64 text, wrapped over lines (also with line ends written as
+  ``\n``, as in JSON and settings files) or not, or hex digits that
   decode to a nested tag-length-value encoding whose lengths fit exactly and
   whose integers are those of a private key, or to a key file whose length-prefixed
   fields fit.
@@ -39,8 +40,12 @@ _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.(ey[A-Za-z0-9_-]*)\.([A-Za-z0-9_-]*)")
+#: A line end within a key, as it is or escaped.
+_WRAP = r"(?:\s{1,2}|(?:\\{1,2}[nr]){1,2})"
 #: Key encodings start with a sequence tag (base64 M, hex 30) or with the name of the key file format.
-_BASE64 = re.compile(r"(?<![A-Za-z0-9+/])(?:M[A-P]|b3BlbnNza)[A-Za-z0-9+/]{14,}(?:\s{1,2}[A-Za-z0-9+/]{16,})*(?:\s{1,2}[A-Za-z0-9+/]{1,15}(?==))?={0,2}")
+_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNza)[A-Za-z0-9+/]{14,}"
+                     rf"(?:{_WRAP}[A-Za-z0-9+/]{{16,}})*(?:{_WRAP}[A-Za-z0-9+/]{{1,15}}(?==|{_WRAP}-----END))?={{0,2}}")
+_BLANKS = re.compile(r"\s+|\\+[nr]")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{46,}|[0-9A-F]{46,})")
 _KEY_FILE = b"openssh-key-v1\0"
 _SEQUENCE, _INTEGER, _OCTETS = 0x30, 0x02, 0x04
@@ -88,7 +93,7 @@ def _is_private_key(data: bytes) -> bool:
 
 
 def _decoded(text: str, url: bool = False) -> bytes | None:
-    text = "".join(text.split()).rstrip("=")
+    text = _BLANKS.sub("", text).rstrip("=")
     try:
         return base64.b64decode(text + "=" * (-len(text) % 4), altchars=b"-_" if url else None, validate=True)
     except (binascii.Error, ValueError):

@@ -84,6 +84,7 @@ def encoded(data: bytes) -> str:
 
 # Made-up keys and tokens: they have the right structure and random content.
 RSA_KEY = der(0x30, der(2, b"\0"), *(der(2, bytes([1 + i]) * 40) for i in range(8)))
+SHORT_END = der(0x30, der(2, b"\0"), *(der(2, bytes([1 + i]) * 40) for i in range(7)), der(2, b"\7" * 48))
 SIGNED = ".".join([encoded(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()), encoded(b'{"sub": "nobody"}'), "c2lnbmF0dXJl"])
 
 
@@ -94,6 +95,9 @@ SIGNED = ".".join([encoded(json.dumps({"alg": "HS256", "typ": "JWT"}).encode()),
     ("ey" + "Ab" * 20 + ".ey" + "Cd" * 10 + ".x", []), (base64.b64encode(RSA_KEY).decode(), ["private_key"]),
     (base64.encodebytes(RSA_KEY).decode(), ["private_key"]), (base64.b64encode(RSA_KEY[:-3]).decode(), []),
     (RSA_KEY.hex(), ["hex", "private_key"]),
+    *((f'"key": "-----BEGIN RSA PRIVATE KEY-----{end}{wrapped.replace(chr(10), end)}-----END RSA PRIVATE KEY-----{end}"', ["private_key"])
+      for wrapped in (base64.encodebytes(RSA_KEY).decode(), base64.encodebytes(SHORT_END).decode())
+      for end in ("\\n", "\\r\\n", "\\\\n", "\n")),
 ])
 def test_secrets_are_found_by_form_or_structure(text, kinds):
     assert [kind for _, _, kind in secret_scan.find_secrets(text)] == kinds
