@@ -113,6 +113,7 @@ def write_reports(spark: SparkSession, model: ML.FittedModel, pred: DataFrame, f
                .withColumn("description", F.coalesce("description", "feature")))
         top.write.mode("overwrite").parquet(os.path.join(folder, "importance"))
     if model.name == "gbdt":
+        # train_auc is approximate (from binned margins), valid_auc is exact.
         spark.createDataFrame(model.extra["curve"], "round int, train_auc double, valid_auc double") \
             .write.mode("overwrite").parquet(os.path.join(folder, "curve"))
     if model.name == "svm":
