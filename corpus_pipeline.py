@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewgate.llm import line_dedup, near_dedup, packing, quality_rules, secret_scan
-from reviewgate.llm.tables import read
+from reviewgate.llm.tables import read, small_batches
 from reviewgate.session import new_work_dir
 
 
@@ -61,6 +61,7 @@ def run(spark: SparkSession, folder: str) -> DataFrame:
     work = new_work_dir(spark, "corpus-pipeline")
     docs = read(spark, folder, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, folder).write.parquet(f"{work}/{name}.parquet")
+        with small_batches(spark):
+            stage(spark, docs, folder).write.parquet(f"{work}/{name}.parquet")
         docs = read(spark, work, name)
     return docs

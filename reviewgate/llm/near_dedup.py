@@ -9,10 +9,13 @@ links form a component, named by its smallest doc_id.
    own, one place after the other, until no place can still get a smaller
    value. Documents with equal sets go on as one.
 2. Signatures are cut into bands. Documents that agree on a band are
-   candidates; candidates of candidates form a cluster.
-3. Within a cluster all pairs are compared on their full shingle sets. A
-   large cluster is cut into blocks, and each pair of blocks is a tile of its
-   own, so that no task holds more than two blocks. Tiles return a
+   candidates, unless fewer than half of the places of their signatures agree. This
+   drops documents that share no more than a licence text, before any text moves.
+   Candidates of candidates form a cluster.
+3. Within a cluster, documents are compared on their full shingle sets. A
+   large cluster is cut into blocks, and each block also gets the document with the
+   smallest id. Most copies are near that one, which settles them. The rest is then
+   compared with all blocks. No task holds more than two blocks, and tasks return a
    spanning forest of the links, never all pairs.
 
 With 32 bands of 4 rows, a pair at the threshold is missed as a candidate
@@ -35,7 +38,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewgate.llm.components import connected_components
-from reviewgate.llm.tables import read
+from reviewgate.llm.tables import read, small_batches
 from reviewgate.llm.text_arrays import blocks, from_arrow, mix, shingle_hashes, shingle_sets, word_hashes
 from reviewgate.session import materialized
 
@@ -43,6 +46,8 @@ SHINGLE_WORDS, PERCENT = 5, 75
 BANDS, ROWS = 32, 4
 #: A block holds about so many shingles; a document counts as so many more.
 BLOCK_SHINGLES, DOCUMENT_SHINGLES = 300_000, 300
+#: So many signatures are compared at once.
+BLOCK_SIGNATURES = 50_000
 _LEVEL = np.uint64(50)  # a signature value is the rank (place in the permutation), then 50 random bits
 
 
@@ -85,7 +90,7 @@ def _band_keys(signature: np.ndarray, bands: int) -> np.ndarray:
 
 
 def _described(bands: int, rows: int, words: int):
-    """For batches of (id, text): the id, set size, digest of the set and band keys."""
+    """For batches of (id, text): the id, set size, digest of the set, band keys, and one byte for each place of the signature."""
     def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
@@ -94,12 +99,14 @@ def _described(bands: int, rows: int, words: int):
                 sets = [np.unique(found[a:b]) for a, b in zip(offsets, offsets[1:])]
                 sizes = np.array([len(s) for s in sets])
                 bounds = np.concatenate(([0], np.cumsum(sizes)))
-                keys = _band_keys(signatures(np.concatenate(sets), bounds, bands * rows), bands)
+                places = signatures(np.concatenate(sets), bounds, bands * rows)
+                keys = _band_keys(places, bands)
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
                 lists = pa.ListArray.from_arrays(pa.array(np.arange(len(sets) + 1) * bands, pa.int32()), pa.array(keys.ravel()))
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(done, len(sets)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists],
-                    names=["id", "n_shingles", "digest", "bands"])
+                    [batch.column(0).slice(done, len(sets)), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), lists,
+                     pa.array([p.tobytes() for p in places.astype(np.uint8)], pa.binary())],
+                    names=["id", "n_shingles", "digest", "bands", "signature"])
                 done += len(sets)
 
     return described
@@ -133,67 +140,136 @@ def _linked(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray | None, pe
         yield int(ids[x]), int(ids[label[x]])
 
 
-def _compared(words: int, percent: int):
-    """For batches of (cluster, low, high, block, id, text) in the order of tiles: linked ids."""
-    def links(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-        tile = pa.Table.from_batches(rows)
-        ids, block = tile["id"].to_numpy(), tile["block"].to_numpy()
-        sets = [s for chunk in tile["text"].chunks for s in shingle_sets(from_arrow(chunk), words, lower=True)]
-        across = block if tile["low"][0] != tile["high"][0] else None
-        found = [*zip(*_linked(ids, sets, across, percent))] or [(), ()]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in found], names=["a", "b"])
+def _pairs(found: Iterator[tuple[int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in [*zip(*found)] or [(), ()]], names=["a", "b"])
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
+    """The rows of each tile, which stand together and agree on the first ``keys`` columns."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        tile = np.stack([batch.column(k).to_numpy() for k in range(keys)])
+        cuts = [0, *(np.flatnonzero((tile[:, 1:] != tile[:, :-1]).any(axis=0)) + 1), batch.num_rows]
+        for start, end in zip(cuts, cuts[1:]):
+            if held and last != tuple(tile[:, start]):
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = tuple(tile[:, start])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For batches of (band, tile, id, signature) in order: ids that tie together
+    all signatures of a tile of which half of the places agree."""
+    for tile in _tiles(batches, 2):
+        ids = tile["id"].to_numpy()
+        places = np.frombuffer(b"".join(tile["signature"].to_pylist()), np.uint8).reshape(len(ids), -1)
+        left, found = np.arange(len(ids)), []
+        while len(left):
+            reached, left = [left[0]], left[1:]
+            while reached and len(left):
+                x = reached.pop()
+                near = 2 * (places[left] == places[x]).sum(axis=1) >= places.shape[1]
+                reached += left[near].tolist()
+                found += [(int(ids[x]), int(y)) for y in ids[left[near]]]
+                left = left[~near]
+        yield _pairs(found)
+
 
+def _compared(words: int, percent: int):
+    """For batches of (cluster, tile, side, id, text) in order: linked ids. A
+    tile with rows on side 1 is compared across its sides only."""
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            keys = np.stack([batch.column(k).to_numpy() for k in range(3)])
-            cuts = [0, *(np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1), batch.num_rows]
-            for start, end in zip(cuts, cuts[1:]):
-                if held and last != tuple(keys[:, start]):
-                    yield links(held)
-                    held = []
-                held.append(batch.slice(start, end - start))
-                last = tuple(keys[:, start])
-        if held:
-            yield links(held)
+        for tile in _tiles(batches, 2):
+            side = tile["side"].to_numpy()
+            sets = [s for chunk in tile["text"].chunks for s in shingle_sets(from_arrow(chunk), words, lower=True)]
+            yield _pairs(_linked(tile["id"].to_numpy(), sets, side if side.any() else None, percent))
 
     return compared
 
 
+def _candidates(documents: DataFrame) -> DataFrame:
+    """Pairs of ids that tie together documents with a common band and like signatures.
+
+    ``documents`` has id, bands and signature. Bands that the same documents
+    share count once. A band with many documents is cut into blocks.
+    """
+    banded = documents.select("id", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("members")).where("n > 1")
+    shared = shared.groupBy("n", "members").agg(F.min("band").alias("band"))
+    n_blocks = F.ceil(F.col("n") / BLOCK_SIGNATURES).cast("int")
+    placed = banded.join(shared.select("band", n_blocks.alias("n_blocks")), "band")
+    block = F.pmod(F.xxhash64("id"), "n_blocks").cast("int")
+    tiles = _tile_numbers(placed.withColumn("block", block)).join(documents.select("id", "signature"), "id")
+    return (tiles.select("band", "tile", "id", "signature").repartition("band", "tile").sortWithinPartitions("band", "tile")
+            .mapInArrow(_alike, "a bigint, b bigint"))
+
+
+def _tile_numbers(placed: DataFrame) -> DataFrame:
+    """Each row once for every pair of blocks that its own block is part of, with the pair's number as ``tile``."""
+    other = F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1))
+    low, high = F.least("block", "other"), F.greatest("block", "other")
+    return placed.withColumn("other", other).withColumn("tile", low.cast("bigint") * F.col("n_blocks") + high)
+
+
+def _links(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links among the documents of ``placed`` (cluster, tile, side, id)."""
+    tiles = placed.join(texts, "id").select("cluster", "tile", "side", "id", "text")
+    return (tiles.repartition("cluster", "tile").sortWithinPartitions("cluster", "tile")
+            .mapInArrow(_compared(words, percent), "a bigint, b bigint"))
+
+
+def _confirmed(clusters: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """Components of documents linked on full sets. ``clusters``: cluster, id and n_shingles."""
+    def blocks_of(rows: DataFrame, name: str) -> DataFrame:
+        n = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES) / BLOCK_SHINGLES).cast("int")
+        return rows.groupBy("cluster").agg(n.alias(name))
+
+    clusters = clusters.join(blocks_of(clusters, "n_blocks"), "cluster")
+    clusters = materialized(clusters.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int")))
+    everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
+    first = F.when(F.col("id") == F.col("cluster"), everywhere).otherwise(F.array("block"))
+    near = connected_components(_links(clusters.select("cluster", F.explode(first).alias("tile"), F.lit(0).alias("side"), "id"), texts, words, percent))
+
+    # What isn't tied to the first document of a large cluster may be linked with any other block.
+    several = clusters.where("n_blocks > 1").join(near, "id", "left")
+    rest = materialized(several.where(F.coalesce("component_id", "id") != F.col("cluster")).select("cluster", "id", "n_shingles", "n_blocks"))
+    if rest.isEmpty():
+        return near
+    parts = blocks_of(rest, "n_parts")
+    rest = rest.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "n_parts").cast("int"))
+    tile = F.col("part").cast("bigint") * F.col("n_blocks") + F.col("block")
+    ones = rest.withColumn("block", F.explode(everywhere)).select("cluster", tile.alias("tile"), F.lit(1).alias("side"), "id")
+    others = (several.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
+              .select("cluster", tile.alias("tile"), F.lit(0).alias("side"), "id"))
+    across = _links(ones.unionByName(others), texts, words, percent)
+    return connected_components(across.unionByName(near.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = SHINGLE_WORDS,
                     percent: int = PERCENT, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """For each document its id, ``n_shingles``, ``component_id`` and whether it is
     the one ``kept`` of its component. Ids are integers."""
-    texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
-    described = materialized(texts.mapInArrow(
-        _described(bands, rows, words), "id bigint, n_shingles bigint, digest binary, bands array<bigint>"))
-    some = described.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
-    sets = materialized(some.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")))
-
-    # One row per distinct set goes into the bands: that of the smallest id.
-    banded = (some.join(sets.select("digest", F.col("id").alias("first")), "digest").where(F.col("id") == F.col("first"))
-              .select("id", F.explode("bands").alias("band")))
-    shared = banded.groupBy("band").agg(F.min("id").alias("centre"), F.max("id").alias("last"))
-    shared = shared.where(F.col("centre") != F.col("last")).drop("last")
-    clusters = connected_components(banded.join(shared, "band").select("id", "centre"))
-    clusters = clusters.unionByName(clusters.select(F.col("component_id").alias("id"), "component_id").distinct())
-
-    weighed = materialized(clusters.join(sets.drop("digest"), "id"))
-    size = weighed.groupBy("component_id").agg(
-        F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES) / BLOCK_SHINGLES).cast("int").alias("n_blocks"))
-    placed = weighed.join(size, "component_id").withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int"))
-    tiles = (placed.join(texts, "id").withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-             .select(F.col("component_id").alias("cluster"), F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"), "block", "id", "text"))
-    tile = ["cluster", "low", "high"]
-    links = tiles.repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_compared(words, percent), "a bigint, b bigint")
-    components = connected_components(links).withColumnRenamed("id", "node")
-
-    named = (sets.join(components, F.col("id") == F.col("node"), "left")
-             .select("digest", F.coalesce("component_id", "id").alias("component_id")))
+    with small_batches(docs.sparkSession):
+        texts = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).alias("text"))
+        described = materialized(texts.mapInArrow(
+            _described(bands, rows, words), "id bigint, n_shingles bigint, digest binary, bands array<bigint>, signature binary"))
+        some = described.where(F.col("id").isNotNull() & F.col("digest").isNotNull())
+        sets = materialized(some.groupBy("digest").agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles")))
+
+        # The document with the smallest id stands for all that have the same set.
+        documents = some.join(sets.select("digest", F.col("id").alias("first")), "digest").where(F.col("id") == F.col("first"))
+        clusters = connected_components(_candidates(documents)).withColumnRenamed("component_id", "cluster")
+        clusters = clusters.unionByName(clusters.select(F.col("cluster").alias("id"), "cluster").distinct())
+        components = _confirmed(clusters.join(sets.drop("digest"), "id"), texts, words, percent).withColumnRenamed("id", "node")
+
+        named = (sets.join(components, F.col("id") == F.col("node"), "left")
+                 .select("digest", F.coalesce("component_id", "id").alias("component_id")))
     component = F.when(F.col("id").isNotNull(), F.coalesce("component_id", "id"))
     return described.join(named, "digest", "left").select(
         F.col("id").alias(id_column), "n_shingles", component.alias("component_id"),

@@ -1,10 +1,25 @@
-"""The text tables of a folder."""
+"""The text tables of a folder, and how many bytes of them a task holds at once."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """The table ``<folder>/<table>.parquet``."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
+
+
+@contextmanager
+def small_batches(spark: SparkSession, size: str = "8m") -> Iterator[None]:
+    """Within this block, jobs hand texts to Python in Arrow batches of about ``size`` bytes."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, size)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)

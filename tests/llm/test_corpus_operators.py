@@ -55,10 +55,24 @@ def test_components_of_paths_stars_and_pairs(spark):
     assert connected_components(spark.createDataFrame([], "a bigint, b bigint")).count() == 0
 
 
+def test_a_common_licence_text_makes_no_candidates(spark, monkeypatch):
+    """400 documents of which 43 % is one licence text, and one pair that is really near."""
+    rng, compared = random.Random(8), []
+    licence = " ".join(f"clause{i}" for i in range(130))
+    texts = [f"{licence} {' '.join(str(rng.random()) for _ in range(170))}" for _ in range(400)]
+    texts.append(texts[17] + " more")
+    links = near_dedup._links
+    monkeypatch.setattr(near_dedup, "_links", lambda placed, *rest: compared.append(placed.count()) or links(placed, *rest))
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    assert {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).where("not kept").collect()} == {400: 17}
+    assert sum(compared) < 20
+
+
 @pytest.mark.parametrize("block_shingles", [300_000, 4_000])
 def test_near_duplicates_equal_brute_force(spark, corpus, monkeypatch, block_shingles):
     """Also with blocks so small that clusters need several tiles."""
     monkeypatch.setattr(near_dedup, "BLOCK_SHINGLES", block_shingles)
+    monkeypatch.setattr(near_dedup, "BLOCK_SIGNATURES", 50_000 if block_shingles > 4_000 else 3)
     sets = defaultdict(set)
     for doc_id, text, *_ in made_up_corpus():
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
