@@ -217,10 +217,9 @@ def _tile_numbers(placed: DataFrame) -> DataFrame:
     return placed.withColumn("other", other).withColumn("tile", low.cast("bigint") * F.col("n_blocks") + high)
 
 
-def _links(placed: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links among the documents of ``placed`` (cluster, tile, side, id)."""
-    tiles = placed.join(texts, "id").select("cluster", "tile", "side", "id", "text")
-    return (tiles.repartition("cluster", "tile").sortWithinPartitions("cluster", "tile")
+def _links(tiles: DataFrame, words: int, percent: int) -> DataFrame:
+    """Links among the documents of each tile (cluster, tile, side, id, text)."""
+    return (tiles.select("cluster", "tile", "side", "id", "text").repartition("cluster", "tile").sortWithinPartitions("cluster", "tile")
             .mapInArrow(_compared(words, percent), "a bigint, b bigint"))
 
 
@@ -230,24 +229,27 @@ def _confirmed(clusters: DataFrame, texts: DataFrame, words: int, percent: int)
         n = F.ceil(F.sum(F.col("n_shingles") + DOCUMENT_SHINGLES) / BLOCK_SHINGLES).cast("int")
         return rows.groupBy("cluster").agg(n.alias(name))
 
-    clusters = clusters.join(blocks_of(clusters, "n_blocks"), "cluster")
-    clusters = materialized(clusters.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int")))
+    clusters = materialized(clusters)
+    sized = clusters.join(blocks_of(clusters, "n_blocks"), "cluster")
+    members = materialized(sized.withColumn("block", F.pmod(F.xxhash64("id"), "n_blocks").cast("int")).join(texts, "id"))
     everywhere = F.sequence(F.lit(0), F.col("n_blocks") - 1)
     first = F.when(F.col("id") == F.col("cluster"), everywhere).otherwise(F.array("block"))
-    near = connected_components(_links(clusters.select("cluster", F.explode(first).alias("tile"), F.lit(0).alias("side"), "id"), texts, words, percent))
+    near = connected_components(_links(members.withColumn("tile", F.explode(first)).withColumn("side", F.lit(0)), words, percent))
 
     # What isn't tied to the first document of a large cluster may be linked with any other block.
-    several = clusters.where("n_blocks > 1").join(near, "id", "left")
-    rest = materialized(several.where(F.coalesce("component_id", "id") != F.col("cluster")).select("cluster", "id", "n_shingles", "n_blocks"))
+    several = members.where("n_blocks > 1")
+    rest = several.select("id", "cluster", "n_shingles").distinct().join(near, "id", "left")
+    rest = materialized(rest.where(F.coalesce("component_id", "id") != F.col("cluster")).select("id", "cluster", "n_shingles"))
     if rest.isEmpty():
         return near
     parts = blocks_of(rest, "n_parts")
-    rest = rest.join(parts, "cluster").withColumn("part", F.pmod(F.xxhash64("id", F.lit(1)), "n_parts").cast("int"))
     tile = F.col("part").cast("bigint") * F.col("n_blocks") + F.col("block")
-    ones = rest.withColumn("block", F.explode(everywhere)).select("cluster", tile.alias("tile"), F.lit(1).alias("side"), "id")
+    part = F.pmod(F.xxhash64("id", F.lit(1)), "n_parts").cast("int")
+    ones = (several.join(rest.select("id").distinct(), "id", "left_semi").join(parts, "cluster")
+            .withColumn("part", part).withColumn("block", F.explode(everywhere)).withColumn("side", F.lit(1)))
     others = (several.join(parts, "cluster").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("n_parts") - 1)))
-              .select("cluster", tile.alias("tile"), F.lit(0).alias("side"), "id"))
-    across = _links(ones.unionByName(others), texts, words, percent)
+              .withColumn("side", F.lit(0)))
+    across = _links(ones.select(*others.columns).unionByName(others).withColumn("tile", tile), words, percent)
     return connected_components(across.unionByName(near.select(F.col("id").alias("a"), F.col("component_id").alias("b"))))
 
 

@@ -140,14 +140,62 @@ def test_line_dedup_keeps_one_copy_and_clean_documents(spark, corpus):
     assert sum(r.removed for r in rows) > 50
 
 
-def test_line_dedup_finds_short_passages_and_long_lines_inside_other_text(spark):
-    long, pair = " ".join(f"w{k}" for k in range(50)), "two short\n\nlines"
-    texts = [f"a {i}\n{part}\nb {i}" for part in (pair, long) for i in range(30)] + ["one\nb 7", "x\nx\ny z\nx\nx"]
-    rows = line_dedup.remove_repeated_lines(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string"), removed_column="n")
-    got = {r.doc_id: (r.text, r.n) for r in rows.collect()}
+def cleaned_lines(spark, texts: list) -> dict[int, tuple]:
+    docs = spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")
+    rows = line_dedup.remove_repeated_lines(docs, removed_column="n").collect()
+    assert len(rows) == len(texts)
+    return {r.doc_id: (r.text, r.n) for r in rows}
+
+
+def test_line_dedup_finds_passages_and_long_lines_inside_other_text(spark):
+    long, pair = " ".join(f"w{k}" for k in range(50)), " ".join(f"v{k}" for k in range(47)) + "\n\nthree more words"
+    texts = [f"a {i}\n{part}\nb {i}" for part in (pair, long) for i in range(30)] + ["one\nb 7", None, ""]
+    got = cleaned_lines(spark, texts)
     assert got[0] == (texts[0], 0) and got[30] == (texts[30], 0)
     assert all(got[i] == (f"a {i % 30}\nb {i % 30}", 3 if i < 30 else 1) for i in range(60) if i % 30)
-    assert got[60] == (texts[60], 0) and got[61] == ("x\nx\ny z", 2)
+    assert [got[i] for i in (60, 61, 62)] == [(texts[60], 0), (None, 0), ("", 0)]
+
+
+def test_line_dedup_leaves_source_code_with_common_lines(spark):
+    """Small made-up functions with different bodies and the same ends."""
+    end = "        }\n    }\n    return total;\n}"
+    texts = [f"int f{i}(int n) {{\n    for (;;) {{\n        if (n > {i}) {{\n            total += {i};\n{end}" for i in range(20)]
+    assert cleaned_lines(spark, texts) == {i: (t, 0) for i, t in enumerate(texts)}
+
+
+def test_line_dedup_keeps_every_passage_whole_somewhere(spark):
+    """Passages that overlap, nest and repeat, against a search through all texts."""
+    rng = random.Random(12)
+    stock = [[" ".join(f"{p}.{k}.{w}" for w in range(rng.choice([3, 12, 30]))) for k in range(6)] for p in range(8)]
+    docs = []
+    for i in range(90):
+        lines = [f"own {i} start"]
+        for _ in range(rng.randint(1, 4)):
+            passage = rng.choice(stock)
+            at = rng.randrange(4)
+            lines += passage[at:at + rng.randint(2, 6)] + [f"own {i} {rng.random()}"] * rng.randint(0, 1)
+        docs.append(lines)
+    left = {i: text.split("\n") for i, (text, _) in cleaned_lines(spark, ["\n".join(d) for d in docs]).items()}
+    whole = {pair for lines in left.values() for pair in zip(lines, lines[1:])}
+    first = {}
+    for i, lines in enumerate(docs):
+        for k, pair in enumerate(zip(lines, lines[1:])):
+            first.setdefault(pair, (i, k))
+    removed = 0
+    for i, lines in enumerate(docs):
+        kept = Counter(left[i])
+        earlier = "\n".join(["", *("\n".join([*d, ""]) for d in docs[:i])])
+        for k, line in enumerate(lines):
+            if not kept[line]:
+                removed += 1
+                assert {(lines[k - 1], line), (line, (lines + [""])[k + 1])} & whole
+            elif lines.count(line) == 1:
+                spans = [lines[a:b] for a in range(k + 1) for b in range(k + 1, len(lines) + 1)]
+                found = any(sum(len(x.split()) for x in s) >= 50 and len({first[p][0] for p in zip(s, s[1:])} | {i}) == 2
+                            and "\n" + "\n".join(s) + "\n" in earlier for s in spans if len(s) > 1)
+                keeps = any(0 <= a < len(lines) - 1 and first[lines[a], lines[a + 1]] == (i, a) for a in (k - 1, k))
+                assert keeps or not found
+    assert removed > 100
 
 
 def test_packing_is_lossless(spark, corpus):
@@ -212,7 +260,8 @@ def test_pipeline_leaves_nothing_of_later_copies(spark):
     rng = random.Random(3)
     texts = ["\n".join(f"{i} " + " ".join(rng.choices("abcdefgh", k=rng.randint(1, 70))) for _ in range(i + 2)) + "\n\n" for i in range(20)]
     docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts + texts)], DOCS)
-    assert {(r.doc_id, r.text) for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()} == {*enumerate(texts)}
+    short = {(i + 20, t) for i, t in enumerate(texts) if len(t.split()) < line_dedup.PASSAGE_WORDS}  # left to near de-duplication
+    assert {(r.doc_id, r.text) for r in corpus_pipeline.remove_repeated_lines(spark, docs, "").collect()} == {*enumerate(texts)} | short
 
 
 def test_pipeline_stages_keep_the_columns_and_end_in_sequences(spark, tiny_root):
