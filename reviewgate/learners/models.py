@@ -1,6 +1,6 @@
 """The six classifiers, fitted and applied as Spark jobs.
 
-Boosted trees, logistic regression, the random forest and the network are
+Boosted trees are grown in ``boosting.py``. Logistic regression, the random forest and the network are
 Spark ML pipelines (a ``VectorAssembler`` in front of the estimator). The
 kernel SVM maps features to a Nystroem approximation of the RBF kernel (the
 landmark matrix is small and broadcast; the map runs in an Arrow-batched
@@ -21,7 +21,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    GBTClassifier, LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel,
+    LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel,
     MultilayerPerceptronClassifier, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
@@ -31,6 +31,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewgate.learners import neighbours
+from reviewgate.learners.boosting import TREE_SCHEMA, BoostingSettings, fit_trees
+from reviewgate.learners.boosting import probability as tree_probability
 from reviewgate.learners.prepare import apply_scale, standard_scale_params
 from reviewgate.session import materialized
 
@@ -39,25 +41,6 @@ SEED = 2024
 SCALED = frozenset({"logistic", "svm", "knn", "mlp"})
 
 
-@dataclass
-class BoostingSettings:
-    """Boosting settings. Spark grows trees depth-wise, without the L1/L2
-    leaf penalties of leaf-wise boosters. On a thousand training rows trees of
-    depth 5 (up to 32 leaves) rank unseen rows worse than those of depth 2,
-    the default; larger tables bear them. A fifth of the training rows is
-    held out to choose the best round."""
-    learning_rate: float = 0.05
-    max_depth: int = 2
-    row_fraction: float = 0.8
-    feature_fraction: float = 0.9
-    min_rows_per_leaf: int = 10
-    max_bins: int = 32
-    max_rounds: int = 1000
-    first_budget: int = 200
-    patience: int = 50
-    validation_fraction: float = 0.2
-
-
 @dataclass
 class FittedModel:
     name: str
@@ -80,6 +63,8 @@ class FittedModel:
                     .select(F.col("query_row_id").alias("row_id"), "probability"))
         if self.name == "svm":
             return _svm_score(self, x)
+        if self.name == "gbdt":
+            return x.select("row_id", tree_probability(self.extra["trees"], self.features).alias("probability"))
         out = self.pipeline.transform(x)
         return out.select("row_id", vector_to_array("probability")[1].alias("probability"))
 
@@ -112,130 +97,21 @@ def _with_scale(name: str, train: DataFrame, features: Sequence[str]):
 
 # Boosted trees ------------------------------------------------------------------------
 
-def _gbt(settings: BoostingSettings, rounds: int) -> GBTClassifier:
-    return GBTClassifier(featuresCol="features", labelCol="label", maxIter=rounds,
-                         stepSize=settings.learning_rate, maxDepth=settings.max_depth,
-                         subsamplingRate=settings.row_fraction,
-                         featureSubsetStrategy=str(settings.feature_fraction),
-                         minInstancesPerNode=settings.min_rows_per_leaf, maxBins=settings.max_bins,
-                         seed=SEED)
-
-
-def best_round(scores: Sequence[float], patience: int) -> tuple[int, int | None]:
-    """(best round, stop round or None) for a validation AUC curve, rounds
-    1-based: the best is the first round reaching the highest AUC so far
-    (strict gains); the stop is the first round ``patience`` rounds after it
-    without a gain."""
-    best, best_score = 1, -math.inf
-    for i, score in enumerate(scores, start=1):
-        if score > best_score:
-            best, best_score = i, score
-        elif i - best >= patience:
-            return best, i
-    return best, None
-
-
-# Trees evaluated per step when building per-round margins.
-TREES_PER_STEP = 100
-
-
-def round_margins(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> DataFrame:
-    """row_id, label (when present) and ``margins``: the boosted margin after
-    each of the first ``rounds`` trees.
-
-    Trees are added ``TREES_PER_STEP`` at a time; each step extends the
-    margin array from its last value and, when more trees follow, is written
-    to the checkpoint folder, so no plan grows with the number of rounds."""
-    gbt = model.stages[-1]
-    trees, weights = gbt.trees, gbt.treeWeights
-    rounds = len(trees) if rounds is None else min(rounds, len(trees))
-    keep = [c for c in ("row_id", "label") if c in df.columns]
-    out = model.stages[0].transform(df).select(
-        *keep, "features", F.array().cast("array<double>").alias("margins"))
-    for start in range(0, rounds, TREES_PER_STEP):
-        stop = min(start + TREES_PER_STEP, rounds)
-        for j in range(start, stop):
-            out = trees[j].setPredictionCol(f"_t{j}").transform(out)
-        steps = F.array(*[F.col(f"_t{j}") * F.lit(float(weights[j])) for j in range(start, stop)])
-        last = F.coalesce(F.try_element_at("margins", F.lit(-1)), F.lit(0.0))
-        extended = F.aggregate(
-            steps, F.array().cast("array<double>"),
-            lambda acc, x: F.concat(acc, F.array(F.coalesce(F.try_element_at(acc, F.lit(-1)), last) + x)))
-        out = out.select(*keep, "features", F.concat("margins", extended).alias("margins"))
-        if stop < rounds:
-            out = materialized(out)
-    return out.select(*keep, "margins")
-
-
-def auc_by_round(model: PipelineModel, df: DataFrame, rounds: int | None = None) -> list[float]:
-    """Exact AUC of each boosting round's probabilities against ``label``."""
-    from reviewgate.operators.metrics import roc_auc
-    per_round = round_margins(model, df, rounds).select(
-        "label", F.posexplode("margins").alias("round", "probability"))
-    rows = roc_auc(per_round.withColumnRenamed("round", "model"), keys=("model",)).collect()
-    by_round = {r["model"]: r["auc"] for r in rows}
-    return [float(by_round.get(i) if by_round.get(i) is not None else 0.5) for i in range(len(by_round))]
-
-
-# Margins are counted in so many equal bins for the training part of the curve.
-CURVE_BINS, CURVE_MARGIN = 2000, 5.0
-
-
-def binned_auc_by_round(model: PipelineModel, df: DataFrame, rounds: int) -> list[float]:
-    """AUC of each round from binned margins. Each task counts its own rows, so
-    what is shuffled doesn't grow with them."""
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = np.zeros((rounds, 2, CURVE_BINS), np.int64)
-        for batch in batches:
-            for start in range(0, len(batch), 1_000):
-                part = batch.iloc[start:start + 1_000]
-                margins = np.stack(part["margins"].to_numpy())
-                place = np.clip((margins / CURVE_MARGIN + 1) * CURVE_BINS / 2, 0, CURVE_BINS - 1).astype(np.int64)
-                place += CURVE_BINS * (part["label"].to_numpy(np.int64)[:, None] + 2 * np.arange(rounds))
-                counts += np.bincount(place.ravel(), minlength=counts.size).reshape(counts.shape)
-        at = np.nonzero(counts)
-        yield pd.DataFrame(dict(zip(("round", "label", "bin"), at)) | {"n": counts[at]})
-
-    cells = (round_margins(model, df, rounds).mapInPandas(counted, "round long, label long, bin long, n long")
-             .groupBy("round", "label", "bin").agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros((rounds, 2, CURVE_BINS))
-    counts[cells["round"], cells["label"], cells["bin"]] = cells["n"]
-    zeros, ones = counts[:, 0], counts[:, 1]
-    below = np.cumsum(zeros, axis=1) - zeros / 2
-    pairs = zeros.sum(axis=1) * ones.sum(axis=1)
-    return [float(a) for a in np.where(pairs > 0, (ones * below).sum(axis=1) / np.maximum(pairs, 1), 0.5)]
+def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None) -> FittedModel:
+    """Boosted trees up to the round with the best AUC on a held-out part of ``train``."""
+    rows = train.count()
+    trees, curve, best = fit_trees(canonical_layout(train, rows), features, settings or BoostingSettings())
+    return FittedModel("gbdt", list(features), None, None,
+                       {"trees": trees, "best_round": best, "stop_round": len(curve), "curve": curve}, train_rows=rows)
 
 
-def fit_gbdt(train: DataFrame, features: Sequence[str], settings: BoostingSettings | None = None) -> FittedModel:
-    """Boosted trees with early stopping on a validation part of ``train``.
-
-    A seeded fifth of the training rows is held out for validation. The
-    round budget doubles until the validation AUC has gone ``patience``
-    rounds without a gain (or the maximum is reached). A fit of the best
-    number of rounds with the same seed then has the same first trees and no
-    others; it serves scores, importance and the saved model.
-    """
-    s = settings or BoostingSettings()
-    cut = F.pmod(F.xxhash64(F.lit(SEED + 1), F.col("row_id")), F.lit(1000)) < int(1000 * s.validation_fraction)
-    fit_part = canonical_layout(train.where(~cut)).cache()
-    valid_part = train.where(cut).cache()
-    budget = min(s.first_budget, s.max_rounds)
-    while True:
-        model = Pipeline(stages=[_assembler(features), _gbt(s, budget)]).fit(fit_part)
-        valid_auc = auc_by_round(model, valid_part)
-        best, stop = best_round(valid_auc, s.patience)
-        if stop is not None or budget >= s.max_rounds:
-            break
-        budget = min(2 * budget, s.max_rounds)
-    fitted = stop or len(valid_auc)
-    train_auc = binned_auc_by_round(model, fit_part, fitted)
-    curve = [(i + 1, train_auc[i], valid_auc[i]) for i in range(fitted)]
-    model = Pipeline(stages=[_assembler(features), _gbt(s, best)]).fit(fit_part)
-    rows = fit_part.count() + valid_part.count()
-    fit_part.unpersist()
-    valid_part.unpersist()
-    return FittedModel("gbdt", list(features), None, model,
-                       {"best_round": best, "stop_round": fitted, "curve": curve}, train_rows=rows)
+def total_gain(model: FittedModel) -> dict[str, float]:
+    """The gain of all splits by feature, in feature order; features never split on are left out."""
+    gains = dict.fromkeys(model.features, 0.0)
+    for tree in model.extra["trees"]:
+        if tree[4] is not None:
+            gains[tree[4]] += tree[9]
+    return {f: g for f, g in gains.items() if g > 0}
 
 
 # Logistic regression, forest and network -------------------------------------------
@@ -395,6 +271,8 @@ def save_model(model: FittedModel, path: str) -> None:
             .coalesce(1).write.mode("overwrite").parquet(f"{path}/scale")
     if model.pipeline is not None:
         model.pipeline.write().overwrite().save(f"{path}/model")
+    if model.name == "gbdt":
+        spark.createDataFrame(model.extra["trees"], TREE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
     if model.name == "knn":
         model.extra["train"].write.mode("overwrite").parquet(f"{path}/train")
     if model.name == "svm":
@@ -429,10 +307,11 @@ def load_model(spark: SparkSession, path: str) -> FittedModel | None:
                        "projection": np.array([r.projection for r in rows]),
                        "gamma": meta.gamma, "svc": LinearSVCModel.load(f"{path}/svc"),
                        "platt": tuple(meta.platt), "support_vectors": meta.support_vectors}
+    elif meta.name == "gbdt":
+        trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").collect()
+        model.extra = {"trees": [tuple(t) for t in trees], "best_round": meta.best_round}
     else:
         model.pipeline = PipelineModel.load(f"{path}/model")
-        if meta.name == "gbdt":
-            model.extra = {"best_round": meta.best_round}
     return model
 
 

@@ -54,7 +54,9 @@ def with_decision(pred: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
 def importance_rows(model: ML.FittedModel) -> list[tuple[str, float, float | None]]:
     """(feature, importance, signed value) of a fitted model, where it has one."""
     name = model.name
-    if name in ("gbdt", "random_forest"):
+    if name == "gbdt":
+        return [(f, g, None) for f, g in ML.total_gain(model).items()]
+    if name == "random_forest":
         imp = model.pipeline.stages[-1].featureImportances.toArray()
         return [(f, float(v), None) for f, v in zip(model.features, imp)]
     if name == "logistic":
@@ -69,15 +71,16 @@ def importance_rows(model: ML.FittedModel) -> list[tuple[str, float, float | Non
 
 def model_param_rows(model: ML.FittedModel, run_id: int) -> list[tuple]:
     """The fitted model's learned parameters in the model_params layout:
-    boosted-tree gain shares ('gain') and forest importance ('impurity'),
+    the total gain of boosted trees ('gain') and forest importance ('impurity'),
     both leaving out features never split on; logistic coefficients on
     standardised features ('coefficient'); the network's input weights, one
     row per (feature, hidden unit) ('layer1_weight')."""
     name = model.name
-    if name in ("gbdt", "random_forest"):
-        kind = "gain" if name == "gbdt" else "impurity"
+    if name == "gbdt":
+        return [(run_id, name, "gain", f, None, g) for f, g in ML.total_gain(model).items()]
+    if name == "random_forest":
         imp = model.pipeline.stages[-1].featureImportances.toArray()
-        return [(run_id, name, kind, f, None, float(v)) for f, v in zip(model.features, imp) if v > 0]
+        return [(run_id, name, "impurity", f, None, float(v)) for f, v in zip(model.features, imp) if v > 0]
     if name == "logistic":
         return [(run_id, name, "coefficient", f, None, c)
                 for f, c in ML.logistic_coefficients(model) if f != "(intercept)"]
@@ -113,7 +116,7 @@ def write_reports(spark: SparkSession, model: ML.FittedModel, pred: DataFrame, f
                .withColumn("description", F.coalesce("description", "feature")))
         top.write.mode("overwrite").parquet(os.path.join(folder, "importance"))
     if model.name == "gbdt":
-        # train_auc is approximate (from binned margins), valid_auc is exact.
+        # Both AUCs come from finely binned margins.
         spark.createDataFrame(model.extra["curve"], "round int, train_auc double, valid_auc double") \
             .write.mode("overwrite").parquet(os.path.join(folder, "curve"))
     if model.name == "svm":
@@ -270,6 +273,14 @@ def run_train_gbdt_job(spark: SparkSession, root: str) -> DataFrame:
     return train_model_job(spark, root, "gbdt")
 
 
+def run_gbdt_trees(spark: SparkSession, root: str) -> DataFrame:
+    """The trees of the trained booster, one row for each node; the features with the
+    greatest total gain are written with the other reports of the training job."""
+    work = new_work_dir(spark, "gbdt_trees")
+    train_model_job(spark, root, "gbdt", work)
+    return spark.read.parquet(os.path.join(work, "models", "gbdt", "trees"))
+
+
 def run_train_logistic_job(spark: SparkSession, root: str) -> DataFrame:
     return train_model_job(spark, root, "logistic")
 

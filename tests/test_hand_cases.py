@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from reviewgate.config import FEATURES, LABEL, MR_SCHEMA
 from reviewgate.functions import rules as R
-from reviewgate.learners.models import best_round
+from reviewgate.learners.boosting import best_round
 from reviewgate.learners.prepare import holdout_quotas
 from reviewgate.operators import label_reports as LR
 from reviewgate.operators import labelling as L

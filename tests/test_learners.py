@@ -93,7 +93,7 @@ def test_logistic_equals_newton_solution(spark):
 
 
 @pytest.mark.parametrize("name, options", [
-    ("gbdt", {"settings": ML.BoostingSettings(first_budget=40, max_rounds=80, patience=10)}),
+    ("gbdt", {"settings": ML.BoostingSettings(max_rounds=40, patience=10)}),
     ("random_forest", {"trees": 20}),
     ("mlp", {"max_iter": 100}),
     ("svm", {"landmarks": 100}),
@@ -116,20 +116,48 @@ def test_importance_puts_the_planted_feature_first(spark):
         assert max(rows, key=lambda r: r[1])[0] == "x0"
 
 
-def test_boosting_prefix_equals_a_shorter_fit(spark):
-    train = planted(spark, 400, 5)
-    settings = ML.BoostingSettings(first_budget=30, max_rounds=30, patience=100)
+def test_boosted_trees_follow_from_their_gradients(spark):
+    """Gains, leaf values and sums of each node, the order of splits, and the scores, worked out anew."""
+    train = planted(spark, 500, 5)
+    settings = ML.BoostingSettings(leaves=6, max_rounds=8, rounds_per_block=3, patience=100)
     model = ML.fit_gbdt(train, FEATURES, settings)
-    full = model.score(train).collect()
-    cut = ML.BoostingSettings(first_budget=12, max_rounds=12, patience=100)
-    short = ML.fit_gbdt(train, FEATURES, cut)
-    model.extra["best_round"] = 12
-    prefix = {r["row_id"]: r["probability"] for r in model.score(train).collect()}
-    refit = short.pipeline.transform(train).select(
-        "row_id", F.col("probability")).collect()
-    for r in refit:
-        assert abs(prefix[r["row_id"]] - float(r["probability"][1])) < 1e-9
-    assert len(full) == 400
+    names = [part.split()[0] for part in ML.TREE_SCHEMA.split(", ")]
+    trees = {}
+    for node in model.extra["trees"]:
+        trees.setdefault(node[0], {})[node[1]] = dict(zip(names, node))
+
+    def quality(n):
+        return max(abs(n["g"]) - 0.1, 0) ** 2 / (n["h"] + 0.1)
+
+    assert 1 < len(trees) <= 9 and len(trees[0]) == 1
+    for nodes in list(trees.values())[1:]:
+        assert sum(n["left"] is None for n in nodes.values()) <= 6
+        for n in nodes.values():
+            if n["left"] is None:
+                assert n["rows"] >= 10
+                assert math.isclose(n["value"], -0.05 * math.copysign(max(abs(n["g"]) - 0.1, 0), n["g"]) / (n["h"] + 0.1), abs_tol=1e-12)
+                continue
+            sides = [nodes[n["left"]], nodes[n["right"]]]
+            assert n["rows"] == sum(s["rows"] for s in sides) and abs(n["g"] - sum(s["g"] for s in sides)) < 1e-9
+            assert n["gain"] > 0 and abs(n["gain"] - (sum(map(quality, sides)) - quality(n))) < 1e-6
+    scores = {r["row_id"]: r["probability"] for r in model.score(train).collect()}
+    for row in train.collect():
+        total = 0.0
+        for nodes in trees.values():
+            n = nodes[0]
+            while n["left"] is not None:
+                n = nodes[n["left"] if row[n["feature"]] <= n["threshold"] else n["right"]]
+            total += n["value"]
+        assert abs(scores[row["row_id"]] - 1 / (1 + math.exp(-total))) < 1e-12
+    gains = ML.total_gain(model)
+    assert max(gains, key=gains.get) == "x0"
+
+
+def test_boosting_does_not_depend_on_partitions_or_budget(spark):
+    train = planted(spark, 300, 5)
+    few = ML.fit_trees(train.repartition(4), FEATURES, ML.BoostingSettings(leaves=4, max_rounds=4, patience=100))[1]
+    more = ML.fit_trees(train.repartition(1), FEATURES, ML.BoostingSettings(leaves=4, max_rounds=6, rounds_per_block=2, patience=100))[1]
+    assert np.allclose(few, more[:4], atol=1e-9)
 
 
 def test_svm_separates_rings(spark):
@@ -177,7 +205,7 @@ def test_neighbour_plans_equal_brute_force(spark, blocks):
 
 @pytest.mark.parametrize("name", ["logistic", "gbdt", "svm", "knn", "random_forest", "mlp"])
 def test_saved_models_score_the_same(spark, name):
-    options = {"gbdt": {"settings": ML.BoostingSettings(first_budget=20, max_rounds=20)},
+    options = {"gbdt": {"settings": ML.BoostingSettings(max_rounds=5)},
                "random_forest": {"trees": 10}, "mlp": {"max_iter": 30}, "svm": {"landmarks": 50}}
     train = planted(spark, 300, 9)
     model = ML.fit_model(name, train, FEATURES, **options.get(name, {}))

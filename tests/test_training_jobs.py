@@ -16,7 +16,7 @@ from reviewgate.plans import training as TR
 from reviewgate.session import new_work_dir
 from reviewgate.sources.tables import catalogue_features, read_table
 
-FAST = {"gbdt": {"settings": ML.BoostingSettings(first_budget=40, max_rounds=40)},
+FAST = {"gbdt": {"settings": ML.BoostingSettings(max_rounds=20)},
         "random_forest": {"trees": 20}, "mlp": {"max_iter": 50}, "svm": {"landmarks": 50}}
 
 
