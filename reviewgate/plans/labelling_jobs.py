@@ -6,9 +6,9 @@ it is given: the raw table with the new labels (all columns), the labelled
 training table (labels 0 and 1 only) and the label reports. When nothing is
 pending it writes nothing. The labelled rows are written once and every
 later step reads them back, so the cascade runs once and a lost executor
-never recomputes it from the raw deliveries. The raw table is replaced last:
-a run that stops before leaves its rows pending, and the next run writes
-everything again.
+never recomputes it from the raw deliveries. The raw table is replaced last, by a new
+version beside the old one: a run that stops, even during that write, leaves
+the table as it was with its rows pending, and the next run writes everything again.
 
 llm_label_job relabels every MR version from the chat service's stored
 replies: it renders the prompt table, writes the relabelled table (all MR
@@ -29,6 +29,7 @@ from reviewgate.operators.labelling import with_incremental_label
 from reviewgate.session import materialized, new_work_dir
 from reviewgate.sources.csv_io import write_csv
 from reviewgate.sources.tables import distinct_deliveries, read_table
+from reviewgate.sources.versions import replace_table
 
 RULE_JOB_COLUMNS = ("row_id", "mr_id", LABEL, "reason", "method")
 LLM_JOB_COLUMNS = ("row_id", "mr_id", LABEL, "outcome", "reason")
@@ -38,8 +39,8 @@ RULE_JOB_SCHEMA = "row_id bigint, mr_id string, can_auto_merge int, reason strin
 def rule_label_job(spark: SparkSession, mr_raw: DataFrame, out: str, raw_path: str | None = None) -> DataFrame:
     """Labels pending rows; writes ``run`` (all columns with reason and
     method), ``labelled`` and ``reports/*`` under ``out``, and last the MR
-    columns with the new labels to ``raw_path`` (default: ``raw`` under
-    ``out``), which may be the table that was read. Returns row_id, mr_id, can_auto_merge,
+    columns with the new labels to ``raw`` under ``out``, or as a new version
+    of the table ``raw_path``, which may be the one that was read (see ``sources/versions.py``). Returns row_id, mr_id, can_auto_merge,
     reason, method of every row labelled 0 or 1, or no rows when nothing was pending."""
     if not mr_raw.where(F.col(LABEL) == PENDING).limit(1).count():
         return spark.createDataFrame([], RULE_JOB_SCHEMA)
@@ -55,7 +56,11 @@ def rule_label_job(spark: SparkSession, mr_raw: DataFrame, out: str, raw_path: s
         os.path.join(out, "reports", "label_distribution"))
     LR.label_method_counts(written.withColumnRenamed(LABEL, "label")).write.mode("overwrite").parquet(
         os.path.join(out, "reports", "label_method_counts"))
-    written.select(*MR_SCHEMA.fieldNames()).write.mode("overwrite").parquet(raw_path or os.path.join(out, "raw"))
+    relabelled = written.select(*MR_SCHEMA.fieldNames())
+    if raw_path:
+        replace_table(relabelled, raw_path)
+    else:
+        relabelled.write.mode("overwrite").parquet(os.path.join(out, "raw"))
     return labelled.select(*RULE_JOB_COLUMNS)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from reviewgate.config import DOUBLE_FEATURES, FEATURES, LABEL, MR_SCHEMA
 from reviewgate.session import materialized
 from reviewgate.sources.tables import distinct_deliveries, read_distinct, table_path
+from reviewgate.sources.versions import commit, committed_versions
 
 # Features that must lie in 0..1, and in 0..100.
 UNIT_RANGE = ("code_lines_ratio", "test_to_code_ratio", "author_merge_rate_30d", "author_revert_rate_30d")
@@ -104,31 +105,12 @@ class CurrentVersionStore:
     in any order or split into any batches gives the same table.
     """
 
-    MARKER = "_COMMITTED"
-
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
     def _versions(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("v=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), self.MARKER)):
-                found.append(int(name[2:]))
-        return sorted(found)
-
-    def _commit(self, version_path: str) -> None:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        marker = jvm.org.apache.hadoop.fs.Path(version_path, self.MARKER)
-        marker.getFileSystem(conf).create(marker, True).close()
+        return committed_versions(self.spark, self.path)
 
     def current(self) -> DataFrame | None:
         versions = self._versions()
@@ -158,7 +140,7 @@ class CurrentVersionStore:
         target = f"{self.path}/v={(versions[-1] + 1) if versions else 0}"
         newest.write.mode("overwrite").parquet(f"{target}/current")
         new_seen.distinct().write.mode("overwrite").parquet(f"{target}/seen")
-        self._commit(target)
+        commit(self.spark, target)
 
     def summary(self) -> DataFrame:
         """mr_id, row_id, versions, created_at, loaded_at of the committed table."""

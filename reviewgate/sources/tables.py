@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reviewgate.config import FEATURES, SCHEMAS
+from reviewgate.sources.versions import current_path
 
 # The delivery key of each raw table; rows equal in it are copies.
 DELIVERY_KEYS = {
@@ -29,11 +30,11 @@ def table_path(root: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Reads one input table with its declared schema."""
+    """Reads one input table with its declared schema, in the version that is in force."""
     reader = spark.read
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(current_path(spark, table_path(root, name)))
 
 
 def distinct_deliveries(df: DataFrame, key: str) -> DataFrame:

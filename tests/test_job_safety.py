@@ -19,39 +19,45 @@ from reviewgate.sources.csv_io import read_csv
 from reviewgate.sources.tables import catalogue_features, distinct_deliveries, read_table
 
 
-class Stopped(Exception):
-    """Stands for a job that is stopped."""
-
-
-def test_rule_label_job_in_place_survives_a_stop_after_each_write(spark, tiny_root, monkeypatch):
+@pytest.mark.parametrize("during", [False, True])
+def test_rule_label_job_in_place_survives_a_stop_at_each_write(spark, tiny_root, monkeypatch, during):
+    """Stopped after each write, or in the middle of it: then a task of the write fails (made up for the test)."""
     write, writes = DataFrameWriter.parquet, []
 
     def stopping(self, path, *args, **kwargs):
-        write(self, path, *args, **kwargs)
         writes.append(path)
-        if len(writes) == stop_after:
-            raise Stopped
-
-    def tables(out: str, raw: str) -> list:
-        paths = [raw, *(os.path.join(out, p) for p in ("labelled", "reports/label_distribution", "reports/label_method_counts"))]
-        return [sorted(map(str, spark.read.parquet(p).collect())) for p in paths]
-
-    stop_after, want = None, None
-    for stop_after in (None, 1, 2, 3, 4, 5):
-        out = new_work_dir(spark, "in_place")
-        raw = os.path.join(out, "table")
-        read_table(spark, tiny_root, "merge_requests").write.parquet(raw)
+        stop = len(writes) == stop_at
+        if stop and during:
+            fails = F.when(F.spark_partition_id() >= 0, F.raise_error(F.lit("made-up failure"))).isNull()
+            write(self._df.where(fails).write.mode("overwrite"), path)
+        write(self, path, *args, **kwargs)
+        if stop:
+            raise RuntimeError("made-up stop")
+
+    def run(out: str, root: str) -> None:
+        raw = read_table(spark, root, "merge_requests")
+        labelling_jobs.rule_label_job(spark, raw, out, f"{root}/merge_requests.parquet")
+
+    def tables(out: str, root: str) -> list:
+        found = [read_table(spark, root, "merge_requests")]
+        found += [spark.read.parquet(os.path.join(out, p)) for p in ("labelled", "reports/label_distribution", "reports/label_method_counts")]
+        return [sorted(map(str, t.collect())) for t in found]
+
+    want = None
+    for stop_at in (None, 1, 2, 3, 4, 5):
+        out, root = new_work_dir(spark, "in_place"), new_work_dir(spark, "raw_tables")
+        read_table(spark, tiny_root, "merge_requests").write.parquet(f"{root}/merge_requests.parquet")
         writes.clear()
         with monkeypatch.context() as patch:
             patch.setattr(DataFrameWriter, "parquet", stopping)
-            if stop_after:
-                with pytest.raises(Stopped):
-                    labelling_jobs.rule_label_job(spark, spark.read.parquet(raw), out, raw)
+            if stop_at:
+                with pytest.raises(Exception, match="made-up"):
+                    run(out, root)
             else:
-                labelling_jobs.rule_label_job(spark, spark.read.parquet(raw), out, raw)
-        labelling_jobs.rule_label_job(spark, spark.read.parquet(raw), out, raw)
-        want = want or tables(out, raw)
-        assert tables(out, raw) == want
+                run(out, root)
+        run(out, root)
+        want = want or tables(out, root)
+        assert tables(out, root) == want and not any("can_auto_merge=-1" in row for row in want[0])
 
 
 def test_models_are_compared_on_a_batch_that_none_was_trained_on(spark, small_root):
