@@ -85,19 +85,46 @@ def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             done += len(block)
 
 
-def _scores(places: np.ndarray, shares: np.ndarray, owner: np.ndarray, weights: np.ndarray, n: int) -> np.ndarray:
-    return np.bincount(owner, shares * weights.astype(np.float32)[places], minlength=n)
+#: So many n-grams of the sample are worked on at once, which bounds the driver's memory.
+PART_NGRAMS = 500_000
 
 
-def _logistic(places: np.ndarray, shares: np.ndarray, owner: np.ndarray, labels: np.ndarray, learnt: np.ndarray,
+@dataclass
+class _Sample:
+    """The n-grams of labelled texts, one text after the other; ``sizes`` tells how many each text has."""
+
+    places: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
+
+    def parts(self) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray]]:
+        """For runs of texts: which they are, and each n-gram's place, share and text (from 0)."""
+        ends = np.cumsum(self.sizes)
+        first = 0
+        while first < len(ends):
+            start = ends[first] - self.sizes[first]
+            last = max(int(np.searchsorted(ends, start + PART_NGRAMS, side="right")), first + 1)
+            own = np.repeat(np.arange(last - first), self.sizes[first:last])
+            yield slice(first, last), self.places[start:ends[last - 1]], self.shares[start:ends[last - 1]], own
+            first = last
+
+    def scores(self, weights: np.ndarray) -> np.ndarray:
+        found = [np.bincount(own, shares * weights[places], minlength=texts.stop - texts.start) for texts, places, shares, own in self.parts()]
+        return np.concatenate(found) if found else np.zeros(0)
+
+
+def _logistic(sample: _Sample, labels: np.ndarray, learnt: np.ndarray,
               steps: int = 150, rate: float = 1.0, decay: float = 1e-4) -> np.ndarray:
     """Weights of a logistic regression on the ``learnt`` rows, by full gradient steps scaled per weight (Adam)."""
     weights, mean, square = (np.zeros(3 * _PLACES) for _ in range(3))
     n, good = learnt.sum(), labels[learnt].mean()
     balance = learnt * np.where(labels == 1, 0.5 / good, 0.5 / (1 - good)) / n  # both kinds weigh the same
     for step in range(1, steps + 1):
-        error = (1 / (1 + np.exp(-_scores(places, shares, owner, weights, len(labels)))) - labels) * balance
-        slope = np.bincount(places, shares * error.astype(np.float32)[owner], minlength=len(weights)) + decay * weights / n
+        slope = decay * weights / n
+        for texts, places, shares, own in sample.parts():
+            score = np.bincount(own, shares * weights[places], minlength=texts.stop - texts.start)
+            error = (1 / (1 + np.exp(-score)) - labels[texts]) * balance[texts]
+            slope += np.bincount(places, shares * error[own], minlength=len(weights))
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
         weights -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
     return weights
@@ -121,17 +148,16 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NgramMod
     """The classifier fitted on up to ``rows`` labelled documents; None if they aren't of both kinds."""
     sample = labelled_sample(docs, labels, "quality", rows)
     table = sample.mapInArrow(_shares, "doc_id bigint, label int, places array<int>, shares array<float>").toArrow()
-    table = table.combine_chunks().sort_by("doc_id")
+    table = table.sort_by("doc_id")
     label = table["label"].to_numpy()
     apart = np.arange(len(label)) % 5 == 0
     if any(len(np.unique(label[part])) < 2 for part in (apart, ~apart)):
         return None
     sizes = table["places"].combine_chunks().value_lengths().to_numpy()
-    places, shares = (table[c].combine_chunks().flatten().to_numpy() for c in ("places", "shares"))
+    n_grams = _Sample(*(table[c].combine_chunks().flatten().to_numpy() for c in ("places", "shares")), sizes)
     del table
-    owner = np.repeat(np.arange(len(label), dtype=np.int32), sizes)
-    weights = _logistic(places, shares, owner, label, ~apart)
-    scores = _scores(places, shares, owner, weights, len(label))
+    weights = _logistic(n_grams, label, ~apart)
+    scores = n_grams.scores(weights)
     return NgramModel(weights.reshape(3, -1).astype(np.float32), *_calibration(scores[apart], label[apart]))
 
 
