@@ -147,8 +147,8 @@ def _calibration(scores: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 def fit(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> NgramModel | None:
     """The classifier fitted on up to ``rows`` labelled documents; None if they aren't of both kinds."""
     sample = labelled_sample(docs, labels, "quality", rows)
-    table = sample.mapInArrow(_shares, "doc_id bigint, label int, places array<int>, shares array<float>").toArrow()
-    table = table.sort_by("doc_id")
+    n_grams = sample.mapInArrow(_shares, "doc_id bigint, label int, places array<int>, shares array<float>")
+    table = n_grams.repartition(1).sortWithinPartitions("doc_id").toArrow()  # sorting here would need another copy
     label = table["label"].to_numpy()
     apart = np.arange(len(label)) % 5 == 0
     if any(len(np.unique(label[part])) < 2 for part in (apart, ~apart)):
