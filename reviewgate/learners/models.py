@@ -1,7 +1,7 @@
 """The six classifiers, fitted and applied as Spark jobs.
 
-Boosted trees are grown in ``boosting.py``. Logistic regression, the random forest and the network are
-Spark ML pipelines (a ``VectorAssembler`` in front of the estimator). The
+Boosted trees are grown in ``boosting.py``, the network is trained in ``network.py``. Logistic
+regression and the random forest are Spark ML pipelines (a ``VectorAssembler`` in front of the estimator). The
 kernel SVM maps features to a Nystroem approximation of the RBF kernel (the
 landmark matrix is small and broadcast; the map runs in an Arrow-batched
 pandas UDF), trains a linear SVM on it and calibrates its margins with a
@@ -21,18 +21,18 @@ import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
-    LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel,
-    MultilayerPerceptronClassifier, RandomForestClassifier,
+    LinearSVC, LinearSVCModel, LogisticRegression, LogisticRegressionModel, RandomForestClassifier,
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewgate.learners import neighbours
 from reviewgate.learners.boosting import TREE_SCHEMA, BoostingSettings, fit_trees
 from reviewgate.learners.boosting import probability as tree_probability
+from reviewgate.learners.network import WEIGHT_SCHEMA, NetworkSettings, fit_network, layers_of, log_odds, weight_rows
 from reviewgate.learners.prepare import apply_scale, standard_scale_params
 from reviewgate.session import materialized
 
@@ -65,6 +65,8 @@ class FittedModel:
             return _svm_score(self, x)
         if self.name == "gbdt":
             return x.select("row_id", tree_probability(self.extra["trees"], self.features).alias("probability"))
+        if self.name == "mlp":
+            return x.select("row_id", _network_probability(self).alias("probability"))
         out = self.pipeline.transform(x)
         return out.select("row_id", vector_to_array("probability")[1].alias("probability"))
 
@@ -114,7 +116,7 @@ def total_gain(model: FittedModel) -> dict[str, float]:
     return {f: g for f, g in gains.items() if g > 0}
 
 
-# Logistic regression, forest and network -------------------------------------------
+# Logistic regression and forest ------------------------------------------------------
 
 def fit_logistic(train: DataFrame, features: Sequence[str]) -> FittedModel:
     """L2 logistic regression with C = 1: Spark's mean loss plus regParam/2 |w|^2
@@ -142,20 +144,26 @@ def fit_random_forest(train: DataFrame, features: Sequence[str], trees: int = 10
     return FittedModel("random_forest", list(features), None, model, train_rows=n)
 
 
-def fit_mlp(train: DataFrame, features: Sequence[str], hidden: Sequence[int] = (64, 32),
-            max_iter: int = 20) -> FittedModel:
-    """Network with sigmoid hidden layers of 64 and 32 units and a softmax
-    output, trained by L-BFGS on standardised features. Spark's perceptron
-    has no weight penalty, and run to convergence it fits a few thousand rows
-    exactly and ranks unseen rows poorly; stopping L-BFGS after ``max_iter``
-    iterations is the regularisation."""
+# Network --------------------------------------------------------------------------------
+
+def fit_mlp(train: DataFrame, features: Sequence[str], settings: NetworkSettings | None = None) -> FittedModel:
+    """Network with hidden layers of 64 and 32 units on standardised features."""
     scale, x = _with_scale("mlp", train, features)
     n = x.count()
-    mlp = MultilayerPerceptronClassifier(featuresCol="features", labelCol="label",
-                                         layers=[len(features), *hidden, 2], maxIter=max_iter,
-                                         seed=SEED, tol=1e-6)
-    model = Pipeline(stages=[_assembler(features), mlp]).fit(canonical_layout(x, n))
-    return FittedModel("mlp", list(features), scale, model, train_rows=n)
+    layers, loss = fit_network(canonical_layout(x, n), features, n, settings or NetworkSettings())
+    return FittedModel("mlp", list(features), scale, None, {"layers": layers, "loss": loss}, train_rows=n)
+
+
+def _network_probability(model: FittedModel) -> Column:
+    layers = model.extra["layers"]
+
+    @F.pandas_udf(T.DoubleType())
+    def probability(x: pd.Series) -> pd.Series:
+        if x.empty:
+            return pd.Series(dtype=float)
+        return pd.Series(1 / (1 + np.exp(-np.clip(log_odds(layers, np.stack(x.to_numpy())), -500, 500))))
+
+    return probability(F.array(*[F.col(f) for f in model.features]))
 
 
 # kNN ------------------------------------------------------------------------------------
@@ -258,7 +266,7 @@ def fit_model(name: str, train: DataFrame, features: Sequence[str], **options) -
 
 def save_model(model: FittedModel, path: str) -> None:
     """Writes the model folder, replacing an earlier save of the same model."""
-    spark = SparkSession.getActiveSession()
+    spark = SparkSession.builder.getOrCreate()  # other threads have no active session
     meta = spark.createDataFrame(
         [(model.name, model.features, model.train_rows, int(model.extra.get("k", 0)),
           float(model.extra.get("gamma", 0.0)), list(model.extra.get("platt", (0.0, 0.0))),
@@ -273,6 +281,8 @@ def save_model(model: FittedModel, path: str) -> None:
         model.pipeline.write().overwrite().save(f"{path}/model")
     if model.name == "gbdt":
         spark.createDataFrame(model.extra["trees"], TREE_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
+    if model.name == "mlp":
+        spark.createDataFrame(weight_rows(model.extra["layers"]), WEIGHT_SCHEMA).coalesce(1).write.mode("overwrite").parquet(f"{path}/weights")
     if model.name == "knn":
         model.extra["train"].write.mode("overwrite").parquet(f"{path}/train")
     if model.name == "svm":
@@ -310,6 +320,8 @@ def load_model(spark: SparkSession, path: str) -> FittedModel | None:
     elif meta.name == "gbdt":
         trees = spark.read.schema(TREE_SCHEMA).parquet(f"{path}/trees").collect()
         model.extra = {"trees": [tuple(t) for t in trees], "best_round": meta.best_round}
+    elif meta.name == "mlp":
+        model.extra = {"layers": layers_of(spark.read.schema(WEIGHT_SCHEMA).parquet(f"{path}/weights").collect())}
     else:
         model.pipeline = PipelineModel.load(f"{path}/model")
     return model

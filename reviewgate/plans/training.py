@@ -14,7 +14,9 @@ import datetime as dt
 import os
 import zlib
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from reviewgate.config import MODEL_PARAMS_SCHEMA, REGISTRY, THRESHOLD, TRAINING
 from reviewgate.functions.columns import decision
 from reviewgate.learners import models as ML
 from reviewgate.learners import neighbours
+from reviewgate.learners.network import WEIGHT_SCHEMA, NetworkSettings, weight_rows
 from reviewgate.learners.prepare import (
     apply_scale, eligible_rows, load_eligible, pending_rows, standard_scale_params, stratified_split,
 )
@@ -62,10 +65,8 @@ def importance_rows(model: ML.FittedModel) -> list[tuple[str, float, float | Non
     if name == "logistic":
         return [(f, abs(c), c) for f, c in ML.logistic_coefficients(model) if f != "(intercept)"]
     if name == "mlp":
-        weights = model.pipeline.stages[-1].weights.toArray()
-        d, h = len(model.features), model.pipeline.stages[-1].getLayers()[1]
-        first = weights[: d * h].reshape(d, h)
-        return [(f, float(abs(first[i]).mean()), None) for i, f in enumerate(model.features)]
+        first = model.extra["layers"][0]
+        return [(f, float(abs(first[:, i]).mean()), None) for i, f in enumerate(model.features, 1)]
     return []
 
 
@@ -85,11 +86,9 @@ def model_param_rows(model: ML.FittedModel, run_id: int) -> list[tuple]:
         return [(run_id, name, "coefficient", f, None, c)
                 for f, c in ML.logistic_coefficients(model) if f != "(intercept)"]
     if name == "mlp":
-        mlp = model.pipeline.stages[-1]
-        d, h = len(model.features), mlp.getLayers()[1]
-        first = mlp.weights.toArray()[: d * h].reshape(d, h)
-        return [(run_id, name, "layer1_weight", f, u, float(first[i, u]))
-                for i, f in enumerate(model.features) for u in range(h)]
+        first = model.extra["layers"][0]
+        return [(run_id, name, "layer1_weight", f, u, float(first[u, i]))
+                for i, f in enumerate(model.features, 1) for u in range(len(first))]
     return []
 
 
@@ -144,8 +143,9 @@ def train_model_job(spark: SparkSession, root: str, name: str, out: str | None =
 
 def train_all_job(spark: SparkSession, root: str, out: str | None = None,
                   models: Sequence[str] = REGISTRY, options: dict | None = None,
-                  newest_batch: bool = True) -> DataFrame:
-    """Fits every model on one shared split, continuing past failures; without
+                  newest_batch: bool = True, side_by_side: int = 3) -> DataFrame:
+    """Fits every model on one shared split, ``side_by_side`` of them at a time, as no fit
+    keeps a cluster busy by itself; each has a scheduler pool of its name. Continues past failures; without
     ``newest_batch``, that batch is left out, to test the models on it.
     Returns model, status, train_rows, test_rows, auc; writes a status table,
     and the learned parameters and boosting curve in the model_params and
@@ -158,21 +158,26 @@ def train_all_job(spark: SparkSession, root: str, out: str | None = None,
     train = split.where(F.col("part") == "train")
     run_id = zlib.crc32(out.encode())
     started = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    status, params, curve = [], [], []
-    for name in models:
+
+    def fit(name: str) -> tuple[str, float | None, list[tuple], list[tuple]]:
+        spark.sparkContext.setLocalProperty("spark.scheduler.pool", name)
         try:
             model = ML.fit_model(name, train, features, **options.get(name, {}))
             ML.save_model(model, os.path.join(out, "models", name))
-            params += model_param_rows(model, run_id)
-            curve += training_log_rows(model, run_id, started)
             pred_path = os.path.join(out, "predictions", name)
             test_predictions(model, split).write.mode("overwrite").parquet(pred_path)
             rows = spark.read.parquet(pred_path).withColumn("model", F.lit(name))
             auc = M.roc_auc(rows).first()
-            status.append((name, "ok", auc.auc if auc else None))
+            return "ok", auc.auc if auc else None, model_param_rows(model, run_id), training_log_rows(model, run_id, started)
         except Exception as err:  # a failed model must not stop the others
-            status.append((name, "failed", None))
             print(f"training {name} failed: {err}")
+            return "failed", None, [], []
+
+    with ThreadPoolExecutor(side_by_side) as pool:
+        fitted = list(pool.map(inheritable_thread_target(spark)(fit), models))
+    status = [(name, state, auc) for name, (state, auc, _, _) in zip(models, fitted)]
+    params = [row for _, _, rows, _ in fitted for row in rows]
+    curve = [row for _, _, _, rows in fitted for row in rows]
     table = spark.createDataFrame(
         [(m, s, counts.get("train", 0), counts.get("test", 0), a) for m, s, a in status],
         "model string, status string, train_rows long, test_rows long, auc double")
@@ -301,6 +306,21 @@ def run_train_mlp_job(spark: SparkSession, root: str) -> DataFrame:
     return train_model_job(spark, root, "mlp")
 
 
+def exported_network(eligible: DataFrame, features: Sequence[str], penalty: float = 0.0001) -> DataFrame:
+    """layer, unit, input, value: the weights of a network trained on all rows, for use elsewhere.
+    ``penalty`` is shared among the rows, so more rows weigh more against it. Empty if a class is absent."""
+    spark = eligible.sparkSession
+    classes = {r["label"]: r["count"] for r in eligible.groupBy("label").count().collect()}
+    if len(classes) < 2:
+        return spark.createDataFrame([], WEIGHT_SCHEMA)
+    model = ML.fit_mlp(eligible, features, NetworkSettings(penalty=penalty / sum(classes.values())))
+    return spark.createDataFrame(weight_rows(model.extra["layers"]), WEIGHT_SCHEMA)
+
+
+def run_mlp_weights(spark: SparkSession, root: str) -> DataFrame:
+    return exported_network(*load_eligible(spark, root))
+
+
 def run_train_all_job(spark: SparkSession, root: str) -> DataFrame:
     return train_all_job(spark, root)
 

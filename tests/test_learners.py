@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from reviewgate.learners import models as ML
 from reviewgate.learners import neighbours
+from reviewgate.learners.network import NetworkSettings, fit_network, layers_of, loss_and_gradient
 from reviewgate.learners.prepare import (
     apply_scale, load_eligible, standard_scale_params, stratified_split, holdout_quotas,
 )
 from reviewgate.operators.metrics import roc_auc
+from reviewgate.plans.training import exported_network
 from reviewgate.session import new_work_dir
 
 FEATURES = [f"x{i}" for i in range(6)]
@@ -95,7 +97,7 @@ def test_logistic_equals_newton_solution(spark):
 @pytest.mark.parametrize("name, options", [
     ("gbdt", {"settings": ML.BoostingSettings(max_rounds=40, patience=10)}),
     ("random_forest", {"trees": 20}),
-    ("mlp", {"max_iter": 100}),
+    ("mlp", {}),
     ("svm", {"landmarks": 100}),
     ("knn", {}),
     ("logistic", {}),
@@ -160,6 +162,55 @@ def test_boosting_does_not_depend_on_partitions_or_budget(spark):
     assert np.allclose(few, more[:4], atol=1e-9)
 
 
+def network_loss(layers, x, y, penalty):
+    for w in layers[:-1]:
+        x = np.maximum(x @ w[:, 1:].T + w[:, 0], 0)
+    margin = x @ layers[-1][0, 1:] + layers[-1][0, 0]
+    return np.logaddexp(0, -(2 * y - 1) * margin).mean() + penalty / 2 * sum((w[:, 1:] ** 2).sum() for w in layers)
+
+
+def test_network_gradient_equals_differences():
+    rng = np.random.default_rng(11)
+    x, y = rng.normal(size=(40, 3)), rng.integers(0, 2, 40).astype(float)
+    layers = [rng.normal(size=shape) for shape in ((5, 4), (4, 6), (1, 5))]
+    gradient = iter(loss_and_gradient(layers, x, y)[1:] / len(x))
+    for w in layers:
+        for at in np.ndindex(w.shape):
+            w[at] += 1e-6
+            above = network_loss(layers, x, y, 0)
+            w[at] -= 2e-6
+            below = network_loss(layers, x, y, 0)
+            w[at] += 1e-6
+            assert abs(next(gradient) - (above - below) / 2e-6) < 1e-6
+
+
+@pytest.mark.parametrize("penalty", [0.0001, 5.0])
+def test_exported_network_is_trained_to_the_end(spark, penalty):
+    train = planted(spark, 500, 12)
+    weights = exported_network(train, FEATURES, penalty)
+    layers = layers_of(weights.collect())
+    assert [w.shape for w in layers] == [(64, 7), (32, 65), (1, 33)] and weights.count() == 64 * 7 + 32 * 65 + 33
+    pdf = train.toPandas()
+    x = np.column_stack([(pdf[f] - m) / s for f, m, s in standard_scale_params(train, FEATURES)])
+    y, penalty = pdf["label"].to_numpy(float), penalty / len(pdf)
+    loss = network_loss(layers, x, y, penalty)
+    if penalty < 0.001:  # a weak penalty leaves the network free to fit better than a line
+        line = np.column_stack([x, np.ones(len(x))]) @ newton_logistic(x, y)
+        assert loss < np.logaddexp(0, -(2 * y - 1) * line).mean()
+    gradient = np.split(loss_and_gradient(layers, x, y)[1:] / len(x), np.cumsum([w.size for w in layers])[:-1])
+    slopes = [g.reshape(w.shape) + penalty * np.column_stack([np.zeros(len(w)), w[:, 1:]]) for g, w in zip(gradient, layers)]
+    for length in np.geomspace(1e-6, 1e5, 200):
+        assert loss - network_loss([w - length * g for w, g in zip(layers, slopes)], x, y, penalty) < 0.0005
+    assert exported_network(train.where("label = 1"), FEATURES).count() == 0
+
+
+def test_network_does_not_depend_on_partition_order(spark):
+    """Rows in several partitions give the same weights, in whatever order their tasks end."""
+    train = planted(spark, 300, 13).repartition(5, "row_id").sortWithinPartitions("row_id")
+    one, two = (fit_network(train, FEATURES, 300, NetworkSettings(max_steps=20))[0] for _ in range(2))
+    assert all((a == b).all() for a, b in zip(one, two))
+
+
 def test_svm_separates_rings(spark):
     # Made-up rows: two concentric rings, not linearly separable.
     rng = np.random.default_rng(6)
@@ -206,7 +257,7 @@ def test_neighbour_plans_equal_brute_force(spark, blocks):
 @pytest.mark.parametrize("name", ["logistic", "gbdt", "svm", "knn", "random_forest", "mlp"])
 def test_saved_models_score_the_same(spark, name):
     options = {"gbdt": {"settings": ML.BoostingSettings(max_rounds=5)},
-               "random_forest": {"trees": 10}, "mlp": {"max_iter": 30}, "svm": {"landmarks": 50}}
+               "random_forest": {"trees": 10}, "mlp": {"settings": NetworkSettings(max_steps=30)}, "svm": {"landmarks": 50}}
     train = planted(spark, 300, 9)
     model = ML.fit_model(name, train, FEATURES, **options.get(name, {}))
     path = new_work_dir(spark, f"save_{name}")

@@ -10,6 +10,7 @@ import os
 from pyspark.sql import functions as F
 
 from reviewgate.learners import models as ML
+from reviewgate.learners.network import NetworkSettings
 from reviewgate.learners.prepare import load_eligible
 from reviewgate.operators import metrics as M
 from reviewgate.plans import training as TR
@@ -17,7 +18,7 @@ from reviewgate.session import new_work_dir
 from reviewgate.sources.tables import catalogue_features, read_table
 
 FAST = {"gbdt": {"settings": ML.BoostingSettings(max_rounds=20)},
-        "random_forest": {"trees": 20}, "mlp": {"max_iter": 50}, "svm": {"landmarks": 50}}
+        "random_forest": {"trees": 20}, "mlp": {"settings": NetworkSettings(max_steps=50)}, "svm": {"landmarks": 50}}
 
 
 def test_train_all_then_compare(spark, tiny_root):
@@ -82,3 +83,13 @@ def test_gbdt_job_writes_curve_importance_and_metrics(spark, tiny_root):
     assert importance.where(F.col("description").isNull()).count() == 0
     for table in ("metrics", "confusion"):
         assert spark.read.parquet(os.path.join(reports, table)).count() > 0
+
+
+def test_models_trained_side_by_side_equal_those_trained_in_turn(spark, tiny_root):
+    found = []
+    for at_a_time in (1, 4):
+        out = new_work_dir(spark, "side_by_side_test")
+        TR.train_all_job(spark, tiny_root, out, ["logistic", "mlp", "knn", "unknown"], FAST, side_by_side=at_a_time)
+        found.append([sorted(map(tuple, spark.read.parquet(f"{out}/{part}").collect()), key=str) for part in ("status", "predictions/mlp", "predictions/knn")])
+    assert found[0] == found[1]
+    assert [row[1] for row in found[0][0]] == ["ok", "ok", "ok", "failed"]
