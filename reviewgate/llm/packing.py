@@ -116,7 +116,7 @@ def pack(docs: DataFrame, capacities: tuple[int, ...] = CAPACITIES, cost: Callab
         if held:
             yield from sequences(last, held)
 
-    return dealt.repartition("shard").sortWithinPartitions("shard").mapInArrow(packed, schema)
+    return dealt.repartitionById(shards, F.col("shard").cast("int")).sortWithinPartitions("shard").mapInArrow(packed, schema)
 
 
 def run_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,11 +39,15 @@ _NAMES = ("password", "passwd", "secret", "token", "api")
 _ASSIGN = re.compile(r"""(?ai:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
-_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]{8,})\.(ey[A-Za-z0-9_-]*)\.([A-Za-z0-9_-]*)")
+#: A JSON object starts with ey in base64, or with ew if a line end or tab follows its brace.
+_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[wy][A-Za-z0-9_-]{8,})\.(e[wy][A-Za-z0-9_-]*)\.([A-Za-z0-9_-]*)")
 #: A line end within a key, as it is or escaped.
 _WRAP = r"(?:\s{1,2}|(?:\\{1,2}[nr]){1,2})"
+_START = r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))"
 #: Key encodings start with a sequence tag (base64 M, hex 30) or with the name of the key file format.
-_BASE64 = re.compile(r"(?:(?<![A-Za-z0-9+/])|(?<=\\[nr]))(?:M[A-P]|b3BlbnNza)[A-Za-z0-9+/]{14,}"
+_SEQUENCE_HEAD = re.compile(rf"{_START}M[A-P][A-Za-z0-9+/]{{14}}")
+_LINE = re.compile(rf"([A-Za-z0-9+/]+){_WRAP}?")
+_KEY_FILE_TEXT = re.compile(rf"{_START}b3BlbnNza[A-Za-z0-9+/]{{14,}}"
                      rf"(?:{_WRAP}[A-Za-z0-9+/]{{16,}})*(?:{_WRAP}[A-Za-z0-9+/]{{1,15}}(?==|{_WRAP}-----END))?={{0,2}}")
 _BLANKS = re.compile(r"\s+|\\+[nr]")
 _LONG_HEX = re.compile(r"(?<![0-9A-Fa-f])30(?:[0-9a-f]{46,}|[0-9A-F]{46,})")
@@ -100,6 +104,27 @@ def _decoded(text: str, url: bool = False) -> bytes | None:
         return None
 
 
+def _sequence_at(text: str, start: int) -> tuple[bytes, int] | None:
+    """The sequence whose base64 text starts there, and where that text ends. Its own length
+    says how many characters belong to it, so whatever follows is left alone. No key needs
+    a length of more than two bytes."""
+    head = base64.b64decode(text[start:start + 8])
+    size = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if size > 2 or head[1] == 0x80:
+        return None
+    n_bytes = 2 + size + (int.from_bytes(head[2:2 + size], "big") if size else head[1])
+    missing = -(-n_bytes * 4 // 3)
+    lines, at, end = [], start, start
+    while missing and (line := _LINE.match(text, at)):
+        lines.append(line[1][:missing])
+        missing -= len(lines[-1])
+        end, at = at + len(lines[-1]), line.end()
+    if missing:
+        return None
+    padding = -n_bytes % 3
+    return _decoded("".join(lines)), end + padding * (text[end:end + padding] == "=" * padding)
+
+
 def _json_object(text: str) -> dict:
     try:
         found = json.loads(_decoded(text, url=True) or b"")
@@ -119,11 +144,19 @@ def pattern_spans(text: str) -> Iterator[tuple[int, int, str]]:
 
 def confirmed_spans(text: str) -> Iterator[tuple[int, int, str]]:
     """Candidates whose decoded bytes have the structure of a signed token or a private key."""
-    if ".ey" in text:
+    if ".ey" in text or ".ew" in text:
         for m in _TOKEN.finditer(text):
             if isinstance(_json_object(m[1]).get("alg"), str) and _json_object(m[2]):
                 yield m.start(), m.end(), "signed_token"
-    for m in _BASE64.finditer(text):
+    at = 0
+    while m := _SEQUENCE_HEAD.search(text, at):
+        found = _sequence_at(text, m.start())
+        if found and _is_private_key(found[0]):
+            at = found[1]
+            yield m.start(), at, "private_key"
+        else:
+            at = m.end()
+    for m in _KEY_FILE_TEXT.finditer(text):
         if (data := _decoded(m[0])) and _is_private_key(data):
             yield m.start(), m.end(), "private_key"
     for m in _LONG_HEX.finditer(text):

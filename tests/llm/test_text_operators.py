@@ -105,6 +105,26 @@ def test_secrets_are_found_by_form_or_structure(text, kinds):
         assert secret_scan.find_secrets(secret_scan.redacted(f"é {text}", "[SECRET]")) == []
 
 
+@pytest.mark.parametrize("longer", [0, 1, 2])
+@pytest.mark.parametrize("wrapped", [False, True])
+@pytest.mark.parametrize("padded", [False, True])
+def test_private_keys_end_where_their_length_says(longer, wrapped, padded):
+    """Made-up keys of all three padding lengths, next to words, paths and each other."""
+    key = der(0x30, der(2, b"\0"), *(der(2, bytes([1 + i]) * 40) for i in range(7)), der(2, b"\7" * (40 + longer)))
+    text = (base64.encodebytes(key) if wrapped else base64.b64encode(key)).decode().strip()
+    text = text if padded else text.rstrip("=")
+    for before, between, after in (("", "\n", ""), ("MAPPEDintoAverylongword ", " ", " extraordinarilylongword"), ("a\n", "\n", "\n/usr/local/share/certificates")):
+        found = secret_scan.find_secrets(before + text + between + text + after)
+        second = len(before + text + between)
+        assert found == [(len(before), len(before + text), "private_key"), (second, second + len(text), "private_key")]
+
+
+def test_signed_tokens_may_have_an_indented_header():
+    # A made-up token.
+    token = ".".join([*(encoded(json.dumps(part, indent=1).encode()) for part in ({"alg": "HS256"}, {"sub": "nobody"})), "c2lnbmF0dXJl"])
+    assert secret_scan.find_secrets(f"see {token}") == [(4, 4 + len(token), "signed_token")]
+
+
 def test_secret_scan_ignores_other_columns_and_keeps_rows(spark):
     rows = [(1, "token: abcdefgh", "x"), (1, "token: abcdefgh", "x"), (None, None, None)]
     found = secret_scan.scan(spark.createDataFrame(rows, "doc_id bigint, text string, spans string")).collect()
