@@ -77,6 +77,8 @@ def new_rows(batch: DataFrame, batch_id: int, sink: str, key: str, time: str) ->
 
 
 def _write(rows: DataFrame, sink: str, batch_id: int, *by: str) -> None:
+    if by:  # else each task would write a file for each value; large values are still shared among tasks
+        rows = rows.hint("rebalance", *by)
     rows.write.mode("overwrite").partitionBy(*by).parquet(os.path.join(sink, f"batch_id={batch_id}"))
 
 
