@@ -281,3 +281,13 @@ def test_scaling_uses_population_deviation_and_guards_constants(spark):
     assert params["a"] == (2.0, 1.0) and params["b"] == (5.0, 1.0)
     z = {r["row_id"]: (r["a"], r["b"]) for r in apply_scale(df, standard_scale_params(df, ["a", "b"])).collect()}
     assert z == {1: (-1.0, 0.0), 2: (1.0, 0.0)}
+
+
+def test_large_neighbour_joins_shuffle_no_copies(spark):
+    """Neither side is repeated for each block of the other, and no candidates are ranked afterwards."""
+    rows = planted(spark, 60, 3)
+    pairs = neighbours.knn_join(rows, rows, FEATURES, blocks=3)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan
+    assert not any(step in plan for step in ("Generate", "CoGroup", "Window"))
+    assert {r["train_row_id"] for r in pairs.where("rank = 1").collect()} == {r["row_id"] for r in rows.collect()}
