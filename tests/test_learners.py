@@ -5,13 +5,14 @@ both neighbour plans against brute force, and persistence."""
 from __future__ import annotations
 
 import math
+import pickle
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from reviewgate.learners import models as ML
-from reviewgate.learners import neighbours
+from reviewgate.learners import boosting, neighbours
 from reviewgate.learners.network import NetworkSettings, fit_network, layers_of, loss_and_gradient
 from reviewgate.learners.prepare import (
     apply_scale, load_eligible, standard_scale_params, stratified_split, holdout_quotas,
@@ -291,3 +292,10 @@ def test_large_neighbour_joins_shuffle_no_copies(spark):
     assert "CartesianProduct" in plan
     assert not any(step in plan for step in ("Generate", "CoGroup", "Window"))
     assert {r["train_row_id"] for r in pairs.where("rank = 1").collect()} == {r["row_id"] for r in rows.collect()}
+
+
+def test_tasks_send_only_the_best_split_of_a_leaf():
+    sums = np.random.default_rng(2).integers(20, 100, (3, 40, 64))
+    split = boosting._search(sums, np.arange(40), 1.0, ML.BoostingSettings())
+    assert split[0].tolist() == sums[:, 0].sum(axis=1).tolist() and split[1] > 0
+    assert len(pickle.dumps(split)) < 1000
