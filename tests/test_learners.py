@@ -163,6 +163,21 @@ def test_boosting_does_not_depend_on_partitions_or_budget(spark):
     assert np.allclose(few, more[:4], atol=1e-9)
 
 
+def test_small_leaves_are_divided_without_further_passes(spark, monkeypatch):
+    """Whether rows move to one task early, late or never, the trees are the same; once they move, their tree is complete."""
+    train, settings = planted(spark, 800, 6).repartition(3).cache(), ML.BoostingSettings(max_rounds=3, patience=100)
+    passes, gathered = [], boosting._gathered
+    monkeypatch.setattr(boosting, "_gathered", lambda *args: passes.append(args[0]) or gathered(*args))
+    fitted = []
+    for rows in (boosting.LEAF_ROWS, 150, 0):
+        monkeypatch.setattr(boosting, "LEAF_ROWS", rows)
+        fitted.append((boosting.fit_trees(train, FEATURES, settings)[0], len(passes)))
+        passes.clear()
+    (trees, once), (late, some), (never, every) = fitted
+    assert trees == late == never and len(trees) > 30
+    assert once == 3 < some < every
+
+
 def network_loss(layers, x, y, penalty):
     for w in layers[:-1]:
         x = np.maximum(x @ w[:, 1:].T + w[:, 0], 0)
