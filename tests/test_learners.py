@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reviewgate.learners import models as ML
-from reviewgate.learners import boosting, neighbours
+from reviewgate.learners import boosting, kernel_machine, neighbours
 from reviewgate.learners.network import NetworkSettings, fit_network, layers_of, loss_and_gradient
 from reviewgate.learners.prepare import (
     apply_scale, load_eligible, standard_scale_params, stratified_split, holdout_quotas,
@@ -243,6 +243,33 @@ def test_svm_separates_rings(spark):
     assert 1 <= model.extra["support_vectors"] <= 400
 
 
+def test_svm_is_the_best_machine(spark):
+    """Weights of the rows, taken from their slopes, bound the least loss from below; the loss is close to that bound."""
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(400, 3))
+    y = np.where(x[:, 0] * x[:, 1] + rng.normal(size=400) > 0, 1.0, -1.0)
+    marks = x[:30]
+    values, vectors = np.linalg.eigh(kernel_machine.rbf_kernel(marks, marks, 0.3))
+    kernel = kernel_machine.KernelMap(marks, vectors / np.sqrt(values) @ vectors.T, 0.3)
+    blocks = spark.sparkContext.parallelize([(x[k::3], (y[k::3] > 0).astype(float)) for k in range(3)], 2)
+    w = kernel_machine.fit_machine(blocks, 400, kernel)
+    phi = kernel_machine.rbf_kernel(x, marks, 0.3) @ kernel.projection
+    margin, width = y * (phi @ w[:-1] + w[-1]), kernel_machine.WIDTHS[-1]
+    a = np.clip((1 + width - margin) / (2 * width), 0, 1)
+    assert abs(a @ y) < 1
+    loss = np.maximum(1 - margin, 0).sum() + w[:-1] @ w[:-1] / 2
+    bound = a.sum() - ((a * y) @ phi) @ ((a * y) @ phi) / 2
+    assert bound <= loss + 1 and loss - bound < 0.02 * loss
+
+
+def test_svm_needs_few_passes(spark):
+    train = planted(spark, 2000, 9).cache()
+    spark.sparkContext.setJobGroup("svm passes", "fit")
+    ML.fit_svm(train, FEATURES, landmarks=100)
+    spark.sparkContext.setJobGroup("other", "other")
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("svm passes")) < 150
+
+
 def brute_force_neighbours(q: np.ndarray, q_ids, t: np.ndarray, t_ids, k: int):
     out = {}
     for i, qid in enumerate(q_ids):
