@@ -102,7 +102,11 @@ def test_neighbour_search_memory_does_not_grow_with_training_rows():
     def searched(n: int):
         train = np.round(rng.normal(size=(n, 8)), 1)
         tracemalloc.start()
-        found = neighbours._nearest(np.arange(len(queries)), queries, np.arange(n), train, (train * train).sum(1), 5)
+        nearest = neighbours.Nearest(np.arange(len(queries)), queries, 5)
+        for start in range(0, n, neighbours.BLOCK_ROWS):
+            block = slice(start, start + neighbours.BLOCK_ROWS)
+            nearest.see(np.arange(n)[block], train[block])
+        found = nearest.pairs().to_pandas()
         peak = tracemalloc.get_traced_memory()[1]
         tracemalloc.stop()
         return train, found, peak
