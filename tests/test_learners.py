@@ -178,6 +178,18 @@ def test_small_leaves_are_divided_without_further_passes(spark, monkeypatch):
     assert once == 3 < some < every
 
 
+def test_foreseen_splits_save_passes(spark, monkeypatch):
+    """Large leaves are mostly split as in earlier trees, so one pass finds what lies below them, too; the trees are the same."""
+    train = planted(spark, 800, 6).select("row_id", "label", *[(F.col(f) > 0).cast("double").alias(f) for f in FEATURES]).repartition(3).cache()
+    settings = ML.BoostingSettings(leaves=4, feature_fraction=1.0, max_rounds=6, patience=100)
+    whole = boosting.fit_trees(train, FEATURES, settings)[0]
+    passes, gathered = [], boosting._gathered
+    monkeypatch.setattr(boosting, "_gathered", lambda *args: passes.append(args[0]) or gathered(*args))
+    monkeypatch.setattr(boosting, "LEAF_ROWS", 350)
+    assert boosting.fit_trees(train, FEATURES, settings)[0] == whole
+    assert passes.count(1) == 2 and len(passes) < 2 * len(set(passes))
+
+
 def network_loss(layers, x, y, penalty):
     for w in layers[:-1]:
         x = np.maximum(x @ w[:, 1:].T + w[:, 0], 0)
